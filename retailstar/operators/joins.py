@@ -1,0 +1,32 @@
+"""Dimension joins.
+
+Most analyses aggregate the sales lines by dimension key before joining,
+so the join sees one row per key instead of one per sale and a hot key
+(the walk-in guest, the online shop) costs nothing extra.  Row-level joins
+broadcast the dimension only after checking that it is small; a larger one
+goes through a sort-merge join, whose skewed partitions adaptive execution
+splits at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The check reads no more than ``max_rows + 1`` rows, so it stays cheap
+    when the answer is no.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows;
+    otherwise unchanged, leaving the planner to shuffle both sides."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
