@@ -7,6 +7,7 @@ storage to freeze range-partitioned data before global numbering.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,8 +39,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, which must be on shared storage.
 
     The folder comes from ``spark.checkpoint.dir`` (or an explicit
-    ``SparkContext.setCheckpointDir``).  Jobs never invent one: a folder
-    local to one machine would not survive the loss of that machine.
+    ``SparkContext.setCheckpointDir``).  On a cluster the jobs never invent
+    one, since a folder local to one machine would not survive the loss of
+    that machine; only a single-machine ``local`` session without a setting
+    gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +52,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="retailstar-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder on shared storage"
     )
