@@ -27,10 +27,13 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     With a schema, header names are checked against it (a reordered file
     fails rather than binding columns by position) and malformed values
     fail the read.  Without one, types are inferred.  Leading and trailing
-    spaces inside values are kept.
+    spaces inside values are kept, an unquoted empty field is NULL and a
+    quoted empty field an empty string.
     """
     reader = (
         spark.read.option("header", True)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
