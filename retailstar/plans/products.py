@@ -89,36 +89,33 @@ def top_products_per_store(
 def category_rollup(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Units and revenue per (category, store name), per category and overall.
 
-    The grand total comes from a global aggregate, which yields its row
-    even when no sale joins.  NULL keys are labelled after sorting, so the
-    totals sort last.
+    One ``ROLLUP`` over the sales reduced per (store, product).  A rollup
+    of no rows has no grand-total row, so a placeholder total with NULL
+    measures is added and merged into the real one when it exists.  NULL
+    keys are labelled after sorting, so the totals sort last.
     """
     joined = _by_store_and_product(sales, products, stores, "store_name", "category")
-    levels = (
-        joined.rollup("category", "store_name")
-        .agg(
-            F.sum("units").alias("units"),
-            F.sum("cents").alias("cents"),
-            F.grouping_id().alias("level"),
-        )
-        .where(F.col("level") < 3)
+    levels = joined.rollup("category", "store_name").agg(
+        F.sum("units").alias("units"),
+        F.sum("cents").alias("cents"),
+        F.grouping_id().alias("level"),
     )
-    grand = joined.agg(F.sum("units").alias("units"), F.sum("cents").alias("cents")).select(
-        F.lit(None).cast("string").alias("category"),
-        F.lit(None).cast("string").alias("store_name"),
-        "units",
-        "cents",
-        F.lit(3).cast("bigint").alias("level"),
+    placeholder = sales.sparkSession.createDataFrame(
+        [(None, None, None, None, 3)],
+        "category string, store_name string, units bigint, cents bigint, level bigint",
     )
-    return (
-        levels.unionByName(grand)
-        .orderBy(F.asc_nulls_last("category"), F.asc_nulls_last("store_name"), "level")
-        .select(
-            F.coalesce("category", F.lit("ALL CATEGORIES")).alias("category"),
-            F.coalesce("store_name", F.lit("ALL STORES")).alias("store_name"),
-            F.col("units").cast("bigint").alias("total_quantity_sold"),
-            money_from_cents("cents").alias("total_revenue"),
-        )
+    merged = (
+        levels.unionByName(placeholder)
+        .groupBy("category", "store_name", "level")
+        .agg(F.sum("units").alias("units"), F.sum("cents").alias("cents"))
+    )
+    return merged.orderBy(
+        F.asc_nulls_last("category"), F.asc_nulls_last("store_name"), "level"
+    ).select(
+        F.coalesce("category", F.lit("ALL CATEGORIES")).alias("category"),
+        F.coalesce("store_name", F.lit("ALL STORES")).alias("store_name"),
+        F.col("units").cast("bigint").alias("total_quantity_sold"),
+        money_from_cents("cents").alias("total_revenue"),
     )
 
 

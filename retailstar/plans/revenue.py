@@ -53,12 +53,16 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
 
 
 def yoy_growth(sales: DataFrame) -> DataFrame:
-    """Each month's revenue against the same month one year earlier, in percent."""
-    months = _monthly_cents(sales)
-    earlier = months.select(
-        F.add_months("sale_month", 12).alias("sale_month"), F.col("cents").alias("prev")
+    """Each month's revenue against the same month one year earlier, in percent.
+
+    A range frame of exactly -12 months over a month index finds that
+    month when it has sales, in the same single pass over the sales.
+    """
+    months = _monthly_cents(sales).withColumn(
+        "month_index", F.year("sale_month") * 12 + F.month("sale_month")
     )
-    joined = months.join(earlier, "sale_month", "left")
+    year_ago = Window.orderBy("month_index").rangeBetween(-12, -12)
+    joined = months.withColumn("prev", F.first("cents").over(year_ago))
     return joined.select(
         "sale_month",
         money_from_cents("cents").alias("monthly_revenue"),
