@@ -192,6 +192,11 @@ def profit_margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame
     return pr.profit_margin_by_category(f.sales, f.products)
 
 
+def profit_margin_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = _feeds(spark, source_dir)
+    return pr.profit_margin_by_brand(f.sales, f.products)
+
+
 def profit_margin_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     f = _feeds(spark, source_dir)
     return pr.profit_margin_by_month(f.sales, f.products)
@@ -229,6 +234,11 @@ def cohort_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return cu.cohort_value(f.sales, f.customers)
 
 
+def revenue_by_customer_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = _feeds(spark, source_dir)
+    return cu.revenue_by_customer_city(f.sales, f.customers)
+
+
 def signups_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return cu.signups_by_month(_feeds(spark, source_dir).customers)
 

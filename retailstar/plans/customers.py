@@ -48,6 +48,29 @@ def frequent_buyers(
     )
 
 
+def revenue_by_customer_city(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue, lines and distinct buyers per customer city.
+
+    Cities group exactly as stored.  Sales are summed per customer id
+    before the join; a customer id held by k rows counts its sales k times,
+    once under each row's city.
+    """
+    per_id = sales.groupBy("customer_id").agg(
+        F.sum(line_cents()).alias("cents"), F.count(F.lit(1)).alias("n_lines")
+    )
+    joined = per_id.join(customers.select("customer_id", "city"), "customer_id")
+    return (
+        joined.groupBy("city")
+        .agg(
+            F.sum("cents").alias("cents"),
+            F.sum("n_lines").cast("bigint").alias("n_lines"),
+            F.countDistinct("customer_id").alias("buyers"),
+        )
+        .select("city", money_from_cents("cents").alias("revenue"), "n_lines", "buyers")
+        .orderBy(F.asc_nulls_last("city"))
+    )
+
+
 def customer_cohorts(customers: DataFrame) -> DataFrame:
     """Distinct (customer_id, cohort) of the customer rows with a signup
     date; the cohort is the signup month."""

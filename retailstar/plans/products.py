@@ -159,6 +159,18 @@ def profit_margin_by_category(sales: DataFrame, products: DataFrame) -> DataFram
     )
 
 
+def profit_margin_by_brand(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, profit and margin per product brand; unknown products are
+    left out and a NULL brand is its own group."""
+    per = profit_by_store_product(sales, products).where(F.col("matched"))
+    return (
+        per.groupBy("brand")
+        .agg(*margin_sums())
+        .select("brand", *margin_columns())
+        .orderBy(F.asc_nulls_last("brand"))
+    )
+
+
 def profit_margin_by_month(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, profit and margin per month over every sale."""
     per = profit_by_store_product(sales, products, month_start("date").alias("sale_month"))

@@ -219,7 +219,9 @@ def profit_by_store_product(sales: DataFrame, products: DataFrame, *keys) -> Dat
     agg = sales.groupBy("product_id", *keys).agg(
         F.sum(line_cents()).alias("cents"), F.sum(F.col("quantity").cast("bigint")).alias("units")
     )
-    costs = products.select("product_id", "unit_cost", "category", F.lit(True).alias("matched"))
+    costs = products.select(
+        "product_id", "unit_cost", "category", "brand", F.lit(True).alias("matched")
+    )
     joined = agg.join(costs, "product_id", "left")
     profit = F.col("cents") - F.col("units") * price_cents("unit_cost")
     return joined.withColumns(

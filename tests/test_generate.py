@@ -49,3 +49,49 @@ def test_draws_cover_every_store(spark, odd_dir):
     mean = 20000 / n_stores
     assert min(counts) > 0.6 * mean and max(counts) < 1.4 * mean
     assert out.agg(F.countDistinct("date")).first()[0] > 700
+
+
+def test_dimension_generators_are_reproducible_and_in_domain(spark):
+    from retailstar.plans import dimensions as dm
+
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        a = sorted(dm.generate_products(spark, 300, seed=5).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    b = sorted(dm.generate_products(spark.range(1).sparkSession, 300, seed=5).collect())
+    assert a == b
+    for r in a:
+        assert r.category in dm.CATEGORIES
+        assert r.brand in {f"Brand_{i}" for i in range(1, 21)}
+        low, high = dm.PRICE_MULTIPLIERS.get(r.category, (1.0, 1.0))
+        assert 5.00 * low - 0.01 <= float(r.unit_price) <= 200.00 * high + 0.01
+        assert abs(float(r.unit_cost) - 0.6 * float(r.unit_price)) <= 0.01
+    stores = dm.generate_stores(spark, 40, seed=1).collect()
+    assert {s.region for s in stores} <= set(dm.REGIONS) and len({s.store_id for s in stores}) == 40
+    custs = dm.generate_customers(spark, 1000, seed=2).collect()
+    assert all(dt.date(2022, 1, 1) <= c.signup_date <= dt.date(2023, 1, 1) for c in custs)
+    assert {c.city for c in custs} == set(dm.CITIES)
+
+
+def test_generated_star_feeds_the_sales_generator(spark):
+    from retailstar.plans import dimensions as dm
+    from retailstar.schema import PRODUCTS_SCHEMA
+
+    prods = dm.generate_products(spark, 50).withColumn("created_at", F.localtimestamp())
+    prods = prods.select(*[F.col(f.name).cast(f.dataType) for f in PRODUCTS_SCHEMA])
+    out = synthesize_sales(spark, dm.generate_customers(spark, 100), dm.generate_stores(spark, 5), prods, n=500)
+    assert out.count() == 500
+
+
+def test_date_dimension(spark):
+    from retailstar.operators.facts import date_dimension
+
+    days = {r.date_id: r for r in date_dimension(spark, "2023-12-30", "2024-01-02").collect()}
+    assert len(days) == 4
+    sat = days[dt.date(2023, 12, 30)]
+    assert (sat.day_of_week, sat.day_name, sat.is_weekend, sat.month_name, sat.quarter) == (
+        6, "Saturday", True, "December", 4)
+    mon = days[dt.date(2024, 1, 1)]
+    assert (mon.day_of_week, mon.day_name, mon.is_weekend, mon.year, mon.day_of_month) == (
+        1, "Monday", False, 2024, 1)
