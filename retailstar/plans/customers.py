@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retailstar.functions.dates import month_start, months_between_starts
 from retailstar.functions.money import line_cents, money_from_cents, rounded_ratio
 from retailstar.operators.ranking import with_tile
+from retailstar.plans.revenue import distinct_estimate
 
 # Recency of the RFM metrics is measured up to this day.
 RFM_AS_OF = "2025-01-01"
@@ -160,17 +161,20 @@ def cohort_retention(sales: DataFrame, customers: DataFrame, periods: int = 3) -
 
 
 def approx_cohort_retention(
-    sales: DataFrame, customers: DataFrame, periods: int = 3, rsd: float = 0.01
+    sales: DataFrame, customers: DataFrame, periods: int = 3, lg_k: int = 14
 ) -> DataFrame:
-    """:func:`cohort_retention` with HyperLogLog++ estimates of the buyers."""
+    """:func:`cohort_retention` with sketch estimates of the buyers.
+
+    The sales lines are first collapsed to (customer, month) pairs by a
+    map-side aggregate, the cheapest way to shrink them before the join;
+    each (cohort, period) then keeps a mergeable HLL sketch of its customer
+    ids instead of an exact count.
+    """
     cohorts = customer_cohorts(customers)
-    lines = sales.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", month_start("date").alias("order_month")
-    )
     active = (
-        lines.join(cohorts, "customer_id")
-        .groupBy("cohort", months_between_starts("order_month", "cohort").alias("period"))
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("est"))
+        _period_buyers(sales, cohorts)
+        .groupBy("cohort", "period")
+        .agg(distinct_estimate("customer_id", lg_k).alias("est"))
     )
     wide = active.groupBy("cohort").agg(*_pivot_periods(active, "est", "est_", periods))
     return (

@@ -163,14 +163,19 @@ def monthly_active_customers(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_active_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per month.
+def distinct_estimate(col: str, lg_k: int = 14):
+    """Distinct count estimated with a DataSketches HLL sketch of 2^lg_k
+    buckets (relative standard error about 1.04 / sqrt(2^lg_k), 0.8% at
+    14).  Sketches are built map-side and merged, so no per-value shuffle
+    is needed; NULLs are ignored."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
-    The sketches merge map-side, so no per-customer shuffle is needed.
-    """
+
+def approx_monthly_active_customers(sales: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per month."""
     return (
         sales.groupBy(month_start("date").alias("sale_month"))
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_active_customers"))
+        .agg(distinct_estimate("customer_id", lg_k).alias("est_active_customers"))
         .orderBy("sale_month")
     )
 
