@@ -109,3 +109,52 @@ def with_tile(
     pos, tot = f"__{name}_pos", f"__{name}_total"
     ranked = with_position(df, order, pos, tot, num_partitions)
     return ranked.withColumn(name, tile_of(F.col(pos), F.col(tot), tiles)).drop(pos, tot)
+
+
+def with_tiles(
+    df: DataFrame,
+    orderings: dict[str, tuple[Column, bool]],
+    key: str,
+    tiles: int,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Several ``NTILE(tiles)`` columns in one distributed sort.
+
+    ``orderings`` maps each new column to (bigint sort value, descending).
+    Ties are broken by ``key`` ascending with NULL last; ``key`` must be
+    unique per row.  Each row is stacked once per ordering with the
+    ordering's index as the leading sort key, so one range sort numbers
+    all orderings at once: within ordering i, the position is the global
+    position minus i x n.  The copies are then gathered back to one row
+    per ``key``, so the input is computed once.  NULL sort values sort last
+    in either direction.
+    """
+    names = list(orderings)
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("o"),
+                    value.isNull().alias("vn"),
+                    (-value if desc else value).cast("bigint").alias("v"),
+                    F.col(key).isNull().alias("kn"),
+                    F.col(key).alias("k"),
+                )
+                for i, (value, desc) in ((i, orderings[n]) for i, n in enumerate(names))
+            ]
+        )
+    )
+    cols = df.columns
+    rows = df.select(*cols, stacked.alias("__s"))
+    order = [F.col(f"__s.{f}") for f in ("o", "vn", "v", "kn", "k")]
+    ranked = with_position(rows, order, "__p", total="__t", num_partitions=num_partitions)
+    n = (F.col("__t") / len(names)).cast("bigint")
+    local = F.col("__p") - F.col("__s.o").cast("bigint") * n
+    tiled = ranked.withColumns({"__o": F.col("__s.o"), "__tile": tile_of(local, n, tiles)})
+    # The stacked copies of a row agree on every column, so any of them
+    # restores it; only the tiles differ.
+    restored = tiled.groupBy(key).agg(
+        *[F.any_value(c).alias(c) for c in cols if c != key],
+        *[F.max(F.when(F.col("__o") == i, F.col("__tile"))).alias(name) for i, name in enumerate(names)],
+    )
+    return restored.select(*cols, *names)

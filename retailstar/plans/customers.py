@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.dates import month_start, months_between_starts
 from retailstar.functions.money import line_cents, money_from_cents, rounded_ratio
-from retailstar.operators.ranking import with_tile
+from retailstar.operators.ranking import with_tiles
 from retailstar.plans.revenue import distinct_estimate
 
 # Recency of the RFM metrics is measured up to this day.
@@ -267,15 +267,24 @@ def rfm_scores(sales: DataFrame, as_of: str = RFM_AS_OF) -> DataFrame:
     """RFM metrics with quintile scores over every sales customer id.
 
     Each score is a global five-way tiling: recency descending, frequency
-    and spend ascending, ties by customer id with NULL last.  Tiles come
-    from distributed range numbering, never a single-partition window.
+    and spend ascending, ties by customer id with NULL last.  The three
+    tilings come from one distributed range sort (``with_tiles``), never a
+    single-partition window.
     """
-    tie = F.asc_nulls_last("customer_id")
     m = _rfm_cents(sales, as_of)
-    m = with_tile(m, [F.desc("recency_days"), tie], 5, "r_score")
-    m = with_tile(m, [F.asc("frequency"), tie], 5, "f_score")
-    m = with_tile(m, [F.asc("monetary_cents"), tie], 5, "m_score")
-    return m.withColumn("segment", segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")))
+    scored = with_tiles(
+        m,
+        {
+            "r_score": (F.col("recency_days"), True),
+            "f_score": (F.col("frequency"), False),
+            "m_score": (F.col("monetary_cents"), False),
+        },
+        "customer_id",
+        5,
+    )
+    return scored.withColumn(
+        "segment", segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score"))
+    )
 
 
 RFM_COLUMNS = (

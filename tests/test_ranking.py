@@ -41,3 +41,23 @@ def test_only_partition_sizes_meet_in_one_task(spark):
     assert singles, "the offsets window should gather one row per partition"
     for i in singles:
         assert "__size" in lines[i + 1], lines[i + 1]
+
+
+@pytest.mark.parametrize("n", [1, 4, 7, 103])
+def test_stacked_tiles_equal_ntile(spark, n):
+    from retailstar.operators.ranking import with_tiles
+
+    base = spark.range(n).select(
+        F.when(F.col("id") == 2, None).otherwise(F.col("id")).alias("key"),
+        (F.col("id") * 37 % 11).alias("a"),
+        (F.col("id") % 3).alias("b"),
+    )
+    out = with_tiles(base, {"ta": (F.col("a"), True), "tb": (F.col("b"), False)}, "key", 5, 4)
+    tie = F.asc_nulls_last("key")
+    want = base.select(
+        "key",
+        F.ntile(5).over(Window.orderBy(F.desc("a"), tie)).alias("ta"),
+        F.ntile(5).over(Window.orderBy(F.asc("b"), tie)).alias("tb"),
+    )
+    key = lambda r: (r.key is None, r.key or 0)
+    assert sorted(out.select("key", "ta", "tb").collect(), key=key) == sorted(want.collect(), key=key)
