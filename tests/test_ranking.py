@@ -61,3 +61,11 @@ def test_stacked_tiles_equal_ntile(spark, n):
     )
     key = lambda r: (r.key is None, r.key or 0)
     assert sorted(out.select("key", "ta", "tb").collect(), key=key) == sorted(want.collect(), key=key)
+
+
+def test_surrogate_key_starts_where_asked(spark):
+    from retailstar.operators.facts import with_surrogate_key
+
+    df = spark.range(50).select((F.col("id") * 7 % 50).alias("v"))
+    out = with_surrogate_key(df, "sk", ["v"], start=1001).collect()
+    assert sorted((r.sk, r.v) for r in out) == [(1001 + i, i) for i in range(50)]

@@ -16,6 +16,7 @@ from tests.util import bag
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch):
+    # Made-up customer rows for the test, with quoting, spacing and NULL traps.
     people = [
         (1, "  Ana ", "O'Neil, Jr.", None, "", dt.date(2023, 1, 5), fx.T0),
         (2, 'Quote "Q"', "Zoë 山田", "UPPER@EXAMPLE.COM", "Line\nBreak", None, fx.T0),
