@@ -365,17 +365,20 @@ def denormalized_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_star(
-    spark: SparkSession, source_dir: str, database: str = WAREHOUSE_DATABASE
+    spark: SparkSession, source_dir: str, database: str = WAREHOUSE_DATABASE, fmt: str = "parquet"
 ) -> DataFrame:
-    """Replace the four warehouse tables from the feeds and report their row counts."""
-    return wh.load_star(spark, _raw_tables(_feeds(spark, source_dir)), database)
+    """Replace the four warehouse tables from the feeds and report their row counts.
+
+    ``fmt="csv"`` reads the feeds from CSV files in the generator's layout.
+    """
+    return wh.load_star(spark, _raw_tables(Feeds(spark, source_dir, fmt)), database)
 
 
 def load_star_strict(
-    spark: SparkSession, source_dir: str, database: str = WAREHOUSE_DATABASE
+    spark: SparkSession, source_dir: str, database: str = WAREHOUSE_DATABASE, fmt: str = "parquet"
 ) -> DataFrame:
     """The nightly load after all integrity checks pass; raises otherwise."""
-    return wh.load_star_strict(spark, _raw_tables(_feeds(spark, source_dir)), database)
+    return wh.load_star_strict(spark, _raw_tables(Feeds(spark, source_dir, fmt)), database)
 
 
 def export_star_csv(

@@ -11,9 +11,23 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailstar.schema import FEED_SCHEMAS
 
+# Columns of each feed in its CSV layout, the layout the original sample
+# generator wrote; the other feed columns are absent from CSV files.
+CSV_COLUMNS = {
+    "customers": ("customer_id", "first_name", "last_name", "email", "city", "signup_date"),
+    "stores": ("store_id", "store_name", "city", "region", "manager_name"),
+    "products": ("product_id", "product_name", "category", "brand", "unit_cost", "unit_price"),
+    "sales_transactions": (
+        "transaction_id", "customer_id", "product_id", "store_id", "date",
+        "quantity", "unit_price", "total_amount",
+    ),
+}
+
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one feed (``sales_transactions``, ``customers``, ...) from a folder."""
@@ -49,14 +63,43 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     )
 
 
+def read_feed_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one feed from ``<folder>/<feed>.csv`` in its CSV layout.
+
+    The header must name the layout's columns in layout order, so a file
+    with reordered columns fails instead of loading values into the wrong
+    columns; values are parsed with the declared types and a malformed
+    value fails the read.
+    Columns the layout lacks come back as NULL, so the frame has the same
+    schema as the Parquet feed.
+    """
+    full = FEED_SCHEMAS[name]
+    wanted = CSV_COLUMNS[name]
+    layout = T.StructType([f for f in full.fields if f.name in wanted])
+    df = read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", layout)
+    return df.select(
+        *[
+            F.col(f.name) if f.name in wanted else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in full.fields
+        ]
+    )
+
+
 @dataclass
 class Feeds:
-    """The raw feeds of one folder, read lazily."""
+    """The raw feeds of one folder, read lazily.
+
+    ``fmt`` is ``"parquet"`` (``<feed>.parquet``) or ``"csv"``
+    (``<feed>.csv`` in the CSV layout, for the four star feeds).
+    """
 
     spark: SparkSession
     folder: str
+    fmt: str = "parquet"
 
     def _read(self, name: str) -> DataFrame:
+        if self.fmt == "csv":
+            return read_feed_csv(self.spark, self.folder, name)
         return read_feed(self.spark, self.folder, name)
 
     @cached_property

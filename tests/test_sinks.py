@@ -96,3 +96,42 @@ def test_create_star_tables_declares_types_and_comments(spark):
               "sale_date, quantity, unit_price) VALUES (1, 1, 1, 1, DATE'2023-01-01', 2, 1.50)")
     row = spark.table("star_ddl.sales_fact").collect()[0]
     assert row.discount_amount == D("0.00") and row.created_at is not None
+
+
+def test_csv_export_then_load_gives_the_parquet_load(spark, odd_dir, scratch):
+    parquet = Feeds(spark, odd_dir)
+    tables = {"customers": parquet.customers, "stores": parquet.stores, "products": parquet.products,
+              "sales_transactions": parquet.sales}
+    wh.export_star_csv(spark, tables, scratch)
+    csv = Feeds(spark, scratch, fmt="csv")
+    from_csv = {"customers": csv.customers, "stores": csv.stores, "products": csv.products,
+                "sales_transactions": csv.sales}
+    a = {r.table_name: r.row_count for r in wh.load_star(spark, from_csv, "star_from_csv").collect()}
+    b = {r.table_name: r.row_count for r in wh.load_star(spark, tables, "star_from_parquet").collect()}
+    assert a == b
+    cols = ["transaction_id", "customer_id", "product_id", "store_id", "sale_date", "quantity",
+            "unit_price", "total_amount", "profit"]
+    assert bag(spark.table("star_from_csv.sales_fact").select(*cols).collect()) == bag(
+        spark.table("star_from_parquet.sales_fact").select(*cols).collect())
+
+
+def test_csv_with_a_malformed_date_fails(spark, scratch):
+    # A made-up sales file with an impossible date for the test.
+    folder = os.path.join(scratch, "bad")
+    os.makedirs(os.path.join(folder, "sales_transactions.csv"))
+    with open(os.path.join(folder, "sales_transactions.csv", "part-0.csv"), "w") as fh:
+        fh.write("transaction_id,customer_id,product_id,store_id,date,quantity,unit_price,total_amount\n")
+        fh.write("1,2,3,4,2024-02-30,1,1.00,1.00\n")
+    with pytest.raises(Exception):
+        Feeds(spark, folder, fmt="csv").sales.collect()
+
+
+def test_csv_with_reordered_columns_fails(spark, scratch):
+    # A made-up sales file whose header swaps two columns, for the test.
+    folder = os.path.join(scratch, "swapped")
+    os.makedirs(os.path.join(folder, "sales_transactions.csv"))
+    with open(os.path.join(folder, "sales_transactions.csv", "part-0.csv"), "w") as fh:
+        fh.write("transaction_id,customer_id,product_id,date,store_id,quantity,unit_price,total_amount\n")
+        fh.write("1,2,3,2024-02-11,4,1,1.00,1.00\n")
+    with pytest.raises(Exception):
+        Feeds(spark, folder, fmt="csv").sales.collect()
