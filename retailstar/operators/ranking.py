@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from retailstar.session import checkpoint_dir
 
-_POS = "__pos"
-_PART = "__part"
-_SIZE = "__size"
-_OFFSET = "__offset"
-_TOTAL = "__total"
+_POS = "__rank_pos"
+_PART = "__rank_part"
+_SIZE = "__rank_size"
+_OFFSET = "__rank_offset"
+_TOTAL = "__rank_total"
 
 # monotonically_increasing_id puts the partition index above bit 33.
 _PARTITION_SHIFT = 33

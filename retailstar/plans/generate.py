@@ -2,7 +2,7 @@
 
 Every random choice is a hash of (seed, field, transaction id), so the
 rows depend only on the seed and the tables, never on partitioning or
-cluster size.  Dimension ids are numbered 0..k-1 with distributed range
+cluster size.  Dimension ids are numbered 0..k-1 with one distributed range
 numbering and each draw picks an index by equality join, so no id list is
 collected or broadcast unchecked.
 """
@@ -25,12 +25,34 @@ def _draw(seed: int, field: str, bound: Column | int) -> Column:
     return F.pmod(h, b.cast("bigint"))
 
 
-def _indexed_ids(df: DataFrame, key: str) -> tuple[DataFrame, int]:
-    ids = df.select(key).where(F.col(key).isNotNull()).distinct()
-    numbered = with_position(ids, [F.asc(key)], "__idx", total="__k")
-    k = numbered.select("__k").limit(1).collect()
-    size = int(k[0][0]) if k else 0
-    return numbered.select((F.col("__idx") - 1).alias(f"{key}_idx"), key), size
+def _indexed_ids(dims: list[tuple[DataFrame, str]]) -> list[tuple[DataFrame, int]]:
+    """Number the distinct non-NULL ids of each (table, key) 0..k-1.
+
+    All tables are numbered in one distributed sort on (table index, id);
+    each table's numbers start after the previous tables' ids.  Returns,
+    per table, the (index, id) frame and k.
+    """
+    tagged = None
+    for i, (df, key) in enumerate(dims):
+        ids = df.where(F.col(key).isNotNull()).select(
+            F.lit(i).alias("__dim"), F.col(key).cast("bigint").alias("__id")
+        )
+        tagged = ids if tagged is None else tagged.unionByName(ids)
+    numbered = with_position(tagged.distinct(), [F.asc("__dim"), F.asc("__id")], "__pos")
+    bounds = {
+        r["__dim"]: (r["first"], r["k"])
+        for r in numbered.groupBy("__dim")
+        .agg(F.min("__pos").alias("first"), F.count(F.lit(1)).alias("k"))
+        .collect()
+    }
+    out = []
+    for i, (_, key) in enumerate(dims):
+        first, k = bounds.get(i, (1, 0))
+        frame = numbered.where(F.col("__dim") == i).select(
+            (F.col("__pos") - first).alias(f"{key}_idx"), F.col("__id").alias(key)
+        )
+        out.append((frame, int(k)))
+    return out
 
 
 def synthesize_sales(
@@ -48,9 +70,9 @@ def synthesize_sales(
     quantity is 1..5 in November and December and 1..3 otherwise.  The price
     is the product's latest listed price.
     """
-    cust, n_cust = _indexed_ids(customers, "customer_id")
-    store, n_store = _indexed_ids(stores, "store_id")
-    prod, n_prod = _indexed_ids(products, "product_id")
+    (cust, n_cust), (store, n_store), (prod, n_prod) = _indexed_ids(
+        [(customers, "customer_id"), (stores, "store_id"), (products, "product_id")]
+    )
     if min(n_cust, n_store, n_prod) == 0:
         raise ValueError("every dimension needs at least one id")
     price = products.where(F.col("unit_price").isNotNull()).groupBy("product_id").agg(

@@ -40,7 +40,7 @@ def test_only_partition_sizes_meet_in_one_task(spark):
     singles = [i for i, line in enumerate(lines) if "SinglePartition" in line]
     assert singles, "the offsets window should gather one row per partition"
     for i in singles:
-        assert "__size" in lines[i + 1], lines[i + 1]
+        assert "__rank_size" in lines[i + 1], lines[i + 1]
 
 
 @pytest.mark.parametrize("n", [1, 4, 7, 103])
