@@ -308,6 +308,22 @@ def rfm_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return cu.rfm_segment_counts(f.sales, f.customers)
 
 
+# Current dimension versions.
+
+def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per customer id: its latest version by created_at."""
+    from retailstar.operators.versions import latest_versions
+
+    return latest_versions(_feeds(spark, source_dir).customers, "customer_id")
+
+
+def current_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per product id: its latest version by created_at."""
+    from retailstar.operators.versions import latest_versions
+
+    return latest_versions(_feeds(spark, source_dir).products, "product_id")
+
+
 # Integrity checks.
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from retailstar.functions.dates import month_start
 from retailstar.functions.money import line_cents, money_from_cents, rounded_ratio
 from retailstar.operators.facts import with_line_total, with_unit_cost
-from retailstar.plans.stores import (
-    growth_within,
-    margin_sums,
-    margin_columns,
-    profit_by_store_product,
-)
+from retailstar.plans.profit import margin_columns, margin_sums, profit_by_product
+from retailstar.plans.revenue import growth_within
 
 
 def _by_product(sales: DataFrame, *extra) -> DataFrame:
@@ -150,7 +146,7 @@ def growth_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def profit_margin_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, profit and margin per category; unknown products are left out."""
-    per = profit_by_store_product(sales, products).where(F.col("matched"))
+    per = profit_by_product(sales, products).where(F.col("matched"))
     return (
         per.groupBy("category")
         .agg(*margin_sums())
@@ -162,7 +158,7 @@ def profit_margin_by_category(sales: DataFrame, products: DataFrame) -> DataFram
 def profit_margin_by_brand(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, profit and margin per product brand; unknown products are
     left out and a NULL brand is its own group."""
-    per = profit_by_store_product(sales, products).where(F.col("matched"))
+    per = profit_by_product(sales, products).where(F.col("matched"))
     return (
         per.groupBy("brand")
         .agg(*margin_sums())
@@ -173,7 +169,7 @@ def profit_margin_by_brand(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def profit_margin_by_month(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, profit and margin per month over every sale."""
-    per = profit_by_store_product(sales, products, month_start("date").alias("sale_month"))
+    per = profit_by_product(sales, products, month_start("date").alias("sale_month"))
     return (
         per.groupBy("sale_month")
         .agg(*margin_sums())

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.dates import month_start
-from retailstar.functions.money import line_cents, money_from_cents, price_cents, rounded_ratio
+from retailstar.functions.money import line_cents, money_from_cents, rounded_ratio
 from retailstar.operators.joins import broadcast_if_small
-from retailstar.plans.revenue import growth_columns
+from retailstar.plans.profit import margin_columns, margin_sums, profit_by_product
+from retailstar.plans.revenue import growth_within
 
 # Fixed monthly revenue targets per region, in whole currency units.
 REGION_TARGETS = (("North", 50000), ("South", 45000), ("East", 60000), ("West", 55000))
@@ -154,13 +155,6 @@ def target_vs_actual_by_month(
     return _versus_target(joined, "region", "target_month").orderBy("region", "target_month")
 
 
-def growth_within(monthly: DataFrame, key: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy("sale_month")
-    return monthly.withColumn("prev", F.lag("cents").over(w)).select(
-        key, "sale_month", *growth_columns("cents", "prev", "monthly_revenue")
-    ).orderBy(F.asc_nulls_last(key), "sale_month")
-
-
 def growth_by_region(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Month-over-month growth within each region."""
     monthly = (
@@ -207,50 +201,9 @@ def approx_order_value_quantiles(
     )
 
 
-def profit_by_store_product(sales: DataFrame, products: DataFrame, *keys) -> DataFrame:
-    """Revenue and profit per product row and the given sales keys.
-
-    Profit is linear in the lines, so a group's profit is its revenue minus
-    its units times the product's cost: sales are summed per product id
-    first and the cost applied once per group.  ``known_cents`` is the
-    revenue of the groups whose cost is known; ``matched`` is NULL for
-    sales whose product id is NULL or unknown.
-    """
-    agg = sales.groupBy("product_id", *keys).agg(
-        F.sum(line_cents()).alias("cents"), F.sum(F.col("quantity").cast("bigint")).alias("units")
-    )
-    costs = products.select(
-        "product_id", "unit_cost", "category", "brand", F.lit(True).alias("matched")
-    )
-    joined = agg.join(costs, "product_id", "left")
-    profit = F.col("cents") - F.col("units") * price_cents("unit_cost")
-    return joined.withColumns(
-        {
-            "profit_cents": F.when(F.col("unit_cost").isNotNull(), profit),
-            "known_cents": F.when(F.col("unit_cost").isNotNull(), F.col("cents")),
-        }
-    )
-
-
-def margin_columns():
-    return [
-        money_from_cents("cents").alias("revenue"),
-        money_from_cents("profit_cents").alias("profit"),
-        rounded_ratio("profit_cents", "known_cents", 10000).alias("margin_pct"),
-    ]
-
-
-def margin_sums():
-    return [
-        F.sum("cents").alias("cents"),
-        F.sum("profit_cents").alias("profit_cents"),
-        F.sum("known_cents").alias("known_cents"),
-    ]
-
-
 def profit_margin_by_region(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue, profit and margin per store region."""
-    per = profit_by_store_product(sales, products, "store_id")
+    per = profit_by_product(sales, products, "store_id")
     return (
         _join_stores(per, stores, "region")
         .groupBy("region")
@@ -262,7 +215,7 @@ def profit_margin_by_region(sales: DataFrame, products: DataFrame, stores: DataF
 
 def profit_margin_by_store(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue, profit and margin per store name."""
-    per = profit_by_store_product(sales, products, "store_id")
+    per = profit_by_product(sales, products, "store_id")
     return (
         _join_stores(per, stores, "store_name")
         .groupBy("store_name")
@@ -276,7 +229,7 @@ def most_profitable_stores(
     sales: DataFrame, products: DataFrame, stores: DataFrame, n: int = 5
 ) -> DataFrame:
     """The ``n`` store names with the largest summed known profit."""
-    per = profit_by_store_product(sales, products, "store_id")
+    per = profit_by_product(sales, products, "store_id")
     return (
         _join_stores(per, stores, "store_name")
         .groupBy("store_name")
