@@ -385,7 +385,7 @@ def load_star(
 ) -> DataFrame:
     """Replace the four warehouse tables from the feeds and report their row counts.
 
-    ``fmt="csv"`` reads the feeds from CSV files in the generator's layout.
+    ``fmt="csv"`` reads the feeds from CSV files in the export layout.
     """
     return wh.load_star(spark, _raw_tables(Feeds(spark, source_dir, fmt)), database)
 

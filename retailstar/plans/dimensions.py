@@ -1,7 +1,8 @@
 """Seeded generators of the three dimension tables, at any size.
 
-They produce the value domains of the original sample-data generator with
-Spark jobs instead of a single-machine loop.  Every random value is a hash
+They produce the value domains of the star's sample data (five cities,
+four regions, six categories, twenty brands, prices of 5 to 200 scaled for
+electronics and clothing) with Spark jobs.  Every random value is a hash
 of (seed, field, id), so the rows depend only on the seed and the size,
 never on partitioning.  ``plans.generate.synthesize_sales`` draws sales
 lines over any customer, store and product tables, these included.
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Value domains of the original generator.
+# Value domains of the sample data.
 CITIES = ("New York", "Los Angeles", "Chicago", "Houston", "Phoenix")
 REGIONS = ("North", "South", "East", "West")
 CATEGORIES = ("Electronics", "Clothing", "Home & Garden", "Books", "Toys", "Sports")

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from retailstar.schema import FEED_SCHEMAS
 
-# Columns of each feed in its CSV layout, the layout the original sample
-# generator wrote; the other feed columns are absent from CSV files.
+# Columns of each feed in its CSV layout (the layout ``export_star_csv``
+# writes); the other feed columns are absent from CSV files.
 CSV_COLUMNS = {
     "customers": ("customer_id", "first_name", "last_name", "email", "city", "signup_date"),
     "stores": ("store_id", "store_name", "city", "region", "manager_name"),
