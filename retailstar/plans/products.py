@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailstar.functions.dates import month_start
 from retailstar.functions.money import line_cents, money_from_cents, rounded_ratio
 from retailstar.operators.facts import with_line_total, with_unit_cost
-from retailstar.plans.profit import margin_columns, margin_sums, profit_by_product
-from retailstar.plans.revenue import growth_within
+from retailstar.plans.profit import profit_margin
+from retailstar.plans.revenue import growth_by
 
 
 def _by_product(sales: DataFrame, *extra) -> DataFrame:
@@ -136,46 +135,23 @@ def category_revenue_by_region(
 
 def growth_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Month-over-month growth within each product category."""
-    monthly = (
-        _join_products(_by_product(sales, month_start("date").alias("sale_month")), products, "category")
-        .groupBy("category", "sale_month")
-        .agg(F.sum("cents").alias("cents"))
-    )
-    return growth_within(monthly, "category")
+    return growth_by(sales, products, "product_id", "category")
 
 
 def profit_margin_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, profit and margin per category; unknown products are left out."""
-    per = profit_by_product(sales, products).where(F.col("matched"))
-    return (
-        per.groupBy("category")
-        .agg(*margin_sums())
-        .select("category", *margin_columns())
-        .orderBy(F.asc_nulls_last("category"))
-    )
+    return profit_margin(sales, products, "category")
 
 
 def profit_margin_by_brand(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, profit and margin per product brand; unknown products are
     left out and a NULL brand is its own group."""
-    per = profit_by_product(sales, products).where(F.col("matched"))
-    return (
-        per.groupBy("brand")
-        .agg(*margin_sums())
-        .select("brand", *margin_columns())
-        .orderBy(F.asc_nulls_last("brand"))
-    )
+    return profit_margin(sales, products, "brand")
 
 
 def profit_margin_by_month(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, profit and margin per month over every sale."""
-    per = profit_by_product(sales, products, month_start("date").alias("sale_month"))
-    return (
-        per.groupBy("sale_month")
-        .agg(*margin_sums())
-        .select("sale_month", *margin_columns())
-        .orderBy("sale_month")
-    )
+    return profit_margin(sales, products, "sale_month")
 
 
 def sales_profit(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -46,6 +46,23 @@ def growth_within(monthly: DataFrame, key: str) -> DataFrame:
     ).orderBy(F.asc_nulls_last(key), "sale_month")
 
 
+def growth_by(sales: DataFrame, dim: DataFrame, key: str, by: str) -> DataFrame:
+    """Month-over-month growth within each value of a dimension attribute.
+
+    Sales are summed per (key, month) before joining ``dim`` on ``key``
+    (inner: NULL and unknown keys drop, a key held by k rows counts k
+    times); ``by`` groups exactly as stored, NULL being its own group.
+    """
+    monthly = (
+        sales.groupBy(key, month_start("date").alias("sale_month"))
+        .agg(F.sum(line_cents()).alias("cents"))
+        .join(dim.select(key, by), key)
+        .groupBy(by, "sale_month")
+        .agg(F.sum("cents").alias("cents"))
+    )
+    return growth_within(monthly, by)
+
+
 def monthly_growth(sales: DataFrame) -> DataFrame:
     """Each month's revenue against the latest earlier month with sales.
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from retailstar.functions.dates import month_start
 from retailstar.functions.money import line_cents, money_from_cents, rounded_ratio
 from retailstar.operators.joins import broadcast_if_small
-from retailstar.plans.profit import margin_columns, margin_sums, profit_by_product
-from retailstar.plans.revenue import growth_within
+from retailstar.plans.profit import profit_by_product, profit_margin
+from retailstar.plans.revenue import growth_by
 
 # Fixed monthly revenue targets per region, in whole currency units.
 REGION_TARGETS = (("North", 50000), ("South", 45000), ("East", 60000), ("West", 55000))
@@ -157,22 +157,12 @@ def target_vs_actual_by_month(
 
 def growth_by_region(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Month-over-month growth within each region."""
-    monthly = (
-        _join_stores(_by_store(sales, month_start("date").alias("sale_month")), stores, "region")
-        .groupBy("region", "sale_month")
-        .agg(_sum_cents())
-    )
-    return growth_within(monthly, "region")
+    return growth_by(sales, stores, "store_id", "region")
 
 
 def growth_by_store(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Month-over-month growth within each store name."""
-    monthly = (
-        _join_stores(_by_store(sales, month_start("date").alias("sale_month")), stores, "store_name")
-        .groupBy("store_name", "sale_month")
-        .agg(_sum_cents())
-    )
-    return growth_within(monthly, "store_name")
+    return growth_by(sales, stores, "store_id", "store_name")
 
 
 def approx_order_value_quantiles(
@@ -203,26 +193,12 @@ def approx_order_value_quantiles(
 
 def profit_margin_by_region(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue, profit and margin per store region."""
-    per = profit_by_product(sales, products, "store_id")
-    return (
-        _join_stores(per, stores, "region")
-        .groupBy("region")
-        .agg(*margin_sums())
-        .select("region", *margin_columns())
-        .orderBy(F.asc_nulls_last("region"))
-    )
+    return profit_margin(sales, products, "region", stores)
 
 
 def profit_margin_by_store(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue, profit and margin per store name."""
-    per = profit_by_product(sales, products, "store_id")
-    return (
-        _join_stores(per, stores, "store_name")
-        .groupBy("store_name")
-        .agg(*margin_sums())
-        .select("store_name", *margin_columns())
-        .orderBy(F.asc_nulls_last("store_name"))
-    )
+    return profit_margin(sales, products, "store_name", stores)
 
 
 def most_profitable_stores(
