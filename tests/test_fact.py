@@ -43,3 +43,19 @@ def test_layout_holds_exactly_the_fact_rows(spark, odd_dir, scratch):
     want = collections.Counter(tuple(r) for r in build_sales_fact(f.sales, f.products).select(*cols).collect())
     assert got == want
     assert table.where("sale_month != trunc(sale_date, 'month')").count() == 0
+
+
+def test_conform_and_defaults(spark):
+    import datetime as dt
+
+    from retailstar.operators.facts import FACT_COLUMNS, conform_fact, with_defaults, with_profit
+    from tests import fixtures as fx
+
+    stamp = dt.datetime(2024, 5, 1, 3, 0, 0)
+    fact = conform_fact(with_defaults(with_profit(fx.sales(spark), fx.products(spark)), stamp))
+    assert tuple(fact.columns) == FACT_COLUMNS
+    rows = fact.collect()
+    assert {r.created_at for r in rows} == {stamp}
+    assert {r.discount_amount for r in rows} == {D("0.00")} and {r.promotion_id for r in rows} == {None}
+    assert sorted((r.transaction_id, r.profit) for r in rows) == [
+        (1, D("8.00")), (2, D("8.00")), (3, D("16.00")), (4, D("12.00")), (5, D("8.00")), (6, D("-1.00"))]
