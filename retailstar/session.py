@@ -44,7 +44,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     that machine; only a single-machine ``local`` session without a setting
     gets a fresh folder of its own.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session checkpoints on the server, in the
+        # folder its configuration names.
+        return spark.conf.get("spark.checkpoint.dir", "")
     current = sc.getCheckpointDir()
     if current:
         return current
