@@ -61,3 +61,16 @@ def test_fact_load_appends_each_line_once(spark, scratch):
     profits = bag(fact.select("transaction_id", "profit").collect())
     assert profits == bag([(1, D("8.00")), (2, D("8.00")), (3, D("16.00")), (3, D("16.00")),
                            (4, D("12.00")), (5, D("8.00"))])
+
+
+def test_command_line_stream_resumes(spark, scratch):
+    from retailstar.streaming.__main__ import main
+
+    landing, result, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    args = ["monthly_revenue", "--landing", landing, "--output", result, "--checkpoint", ck, "--once"]
+    _land(spark, landing, BATCHES[0])
+    assert main(args) == 0
+    _land(spark, landing, BATCHES[1])
+    assert main(args) == 0
+    assert bag(spark.read.parquet(result).collect()) == bag([
+        (dt.date(2023, 1, 1), D("80.00")), (dt.date(2023, 2, 1), D("30.00"))])
