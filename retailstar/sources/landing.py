@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.operators.joins import broadcast_if_small
 
 # The header every uploaded sales file must carry, in this order.
 EXPECTED_HEADER = (
@@ -100,6 +99,9 @@ def landing_csv_load(lines: DataFrame) -> DataFrame:
     report = landing_file_report(lines)
     accepted = report.where(~F.col("bad_header") & (F.col("n_bad_lines") == 0)).select("file_name")
     parsed = parse_landing_lines(lines).where(F.col("is_data"))
-    return parsed.join(broadcast_if_small(accepted), "file_name", "left_semi").select(
+    # No hint: adaptive execution measures the accepted-file list once it
+    # is computed and broadcasts it only if it is small; otherwise the
+    # semi-join shuffles, splitting a file that holds most of the lines.
+    return parsed.join(accepted, "file_name", "left_semi").select(
         "file_name", "line_number", *EXPECTED_HEADER
     )
