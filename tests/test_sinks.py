@@ -135,3 +135,29 @@ def test_csv_with_reordered_columns_fails(spark, scratch):
         fh.write("1,2,3,2024-02-11,4,1,1.00,1.00\n")
     with pytest.raises(Exception):
         Feeds(spark, folder, fmt="csv").sales.collect()
+
+
+def test_publish_to_database_refreshes_four_tables(spark, monkeypatch):
+    # The JDBC writer is replaced by a recorder: no database is involved.
+    written = {}
+
+    def record(df, url, table, properties):
+        written[table] = (url, dict(properties), df.count())
+
+    monkeypatch.setattr(wh, "write_jdbc", record)
+    tables = {"customers": fx.customers(spark), "stores": fx.stores(spark),
+              "products": fx.products(spark), "sales_transactions": fx.sales(spark)}
+    props = {"user": "analyst", "password": "made-up-for-the-test"}
+    counts = wh.publish_to_database(tables, "jdbc:example://warehouse", props)
+    assert set(written) == {"dim_customer", "dim_store", "dim_product", "sales_fact"}
+    assert {t: v[2] for t, v in written.items()} == {
+        "dim_customer": 5, "dim_store": 3, "dim_product": 4, "sales_fact": 6}
+    assert all(v[0] == "jdbc:example://warehouse" and v[1] == props for v in written.values())
+    assert set(counts) == set(written)
+
+
+def test_created_tables_enforce_declared_lengths(spark):
+    create_star_tables(spark, "star_lengths")
+    with pytest.raises(Exception):
+        spark.sql("INSERT INTO star_lengths.dim_store (store_id, store_name, region) "
+                  "VALUES (1, 'Alder', '" + "N" * 51 + "')")
