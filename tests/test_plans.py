@@ -31,3 +31,19 @@ def test_sales_are_aggregated_before_the_store_join(spark, small_dir):
     plan = _plan(jobs.average_order_value(spark, small_dir))
     join_at = plan.index("Join")
     assert "partial_sum" in plan[join_at:], "the sales side should be pre-aggregated below the join"
+
+
+SINGLE_SCAN = [
+    "total_revenue", "monthly_growth", "yoy_growth", "kpi_summary", "running_revenue_by_region",
+    "target_vs_actual_by_month", "growth_by_store", "profit_margin_by_region", "most_profitable_stores",
+    "top_products_per_store", "category_rollup", "category_revenue_by_region", "frequent_buyers",
+    "cohort_retention", "cohort_activity", "cohort_value", "check_foreign_keys", "denormalized_sales",
+]
+
+
+def test_each_analysis_reads_the_sales_feed_once(spark, small_dir):
+    for name in SINGLE_SCAN:
+        df = getattr(jobs, name)(spark, small_dir)
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+        assert final.count("sales_transactions.parquet") == 1, name
