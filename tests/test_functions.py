@@ -58,3 +58,42 @@ def test_calendar(spark):
     ).collect()
     assert tuple(rows[0]) == (dt.date(2024, 2, 1), 1, 4, "Thursday", False, "February", 1)
     assert tuple(rows[1]) == (dt.date(2023, 1, 1), 14, 7, "Sunday", True, "January", 1)
+
+
+def _exact_round(num, den, scale):
+    from fractions import Fraction
+
+    q = Fraction(num * scale, den)
+    whole = (abs(q.numerator) * 2 + q.denominator) // (2 * q.denominator)
+    cents = whole if q >= 0 else -whole
+    return D(cents) / 100
+
+
+def test_rounded_ratio_matches_exact_arithmetic(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = st.lists(
+        st.tuples(
+            st.integers(-10**15, 10**15),
+            st.integers(-10**12, 10**12).filter(lambda d: d != 0),
+            st.sampled_from([1, 100, 10000]),
+        ),
+        min_size=50,
+        max_size=200,
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(pairs)
+    def check(rows):
+        df = spark.createDataFrame(rows, "n bigint, d bigint, s int")
+        got = [
+            r.r for r in df.select(
+                F.when(F.col("s") == 1, rounded_ratio("n", "d", 1))
+                .when(F.col("s") == 100, rounded_ratio("n", "d", 100))
+                .otherwise(rounded_ratio("n", "d", 10000)).alias("r")
+            ).collect()
+        ]
+        assert got == [_exact_round(n, d, s) for n, d, s in rows]
+
+    check()
