@@ -254,12 +254,13 @@ def customer_rfm_metrics(sales: DataFrame, as_of: str = RFM_AS_OF) -> DataFrame:
 
 def segment_of(r, f, m):
     """The segment label of three RFM scores."""
+    champion, loyal, new, at_risk, others = SEGMENTS
     return (
-        F.when((r >= 4) & (f >= 4) & (m >= 4), "Champion")
-        .when((r >= 3) & (f >= 3) & (m >= 3), "Loyal")
-        .when((r >= 4) & (f <= 2) & (m <= 2), "New")
-        .when((r <= 2) & (f >= 3) & (m >= 3), "At Risk")
-        .otherwise("Others")
+        F.when((r >= 4) & (f >= 4) & (m >= 4), champion)
+        .when((r >= 3) & (f >= 3) & (m >= 3), loyal)
+        .when((r >= 4) & (f <= 2) & (m <= 2), new)
+        .when((r <= 2) & (f >= 3) & (m >= 3), at_risk)
+        .otherwise(others)
     )
 
 

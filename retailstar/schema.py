@@ -13,8 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-MONEY = T.DecimalType(12, 2)
-
 SALES_SCHEMA = T.StructType(
     [
         T.StructField("transaction_id", T.LongType()),
@@ -91,7 +89,7 @@ FEED_SCHEMAS = {
     "landing_lines": LANDING_LINES_SCHEMA,
 }
 
-# The fact table as the warehouse stores it.
+# The fact table as the warehouse stores it (what the fact build produces).
 SALES_FACT_SCHEMA = T.StructType(
     [
         T.StructField("transaction_id", T.LongType()),

@@ -33,6 +33,9 @@ def test_fact_equals_brute_force_build(spark, odd_dir):
     got = collections.Counter(tuple(r)[:-1] for r in fact.collect())
     assert got == _brute_force(f.sales.collect(), f.products.collect())
     assert fact.where("created_at IS NULL").count() == 0
+    from retailstar.schema import SALES_FACT_SCHEMA
+
+    assert [(c.name, c.dataType) for c in fact.schema] == [(c.name, c.dataType) for c in SALES_FACT_SCHEMA]
 
 
 def test_layout_holds_exactly_the_fact_rows(spark, odd_dir, scratch):
