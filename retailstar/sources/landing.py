@@ -23,9 +23,11 @@ EXPECTED_HEADER = (
 # Field kinds in header order.
 _KINDS = ("bigint", "bigint", "bigint", "bigint", "date", "int", "money", "money")
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_MONEY = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+# Field patterns; \z anchors at the very end, so a stray line terminator
+# inside a field does not pass.
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_MONEY = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _typed(field: Column, kind: str) -> tuple[Column, Column]:

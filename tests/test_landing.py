@@ -38,3 +38,10 @@ def test_rejects_bad_values_and_counts_them(spark):
     report = {r.file_name: tuple(r)[1:] for r in landing_csv_rejects(lines).collect()}
     assert report == {"b.csv": (8, False, 6, 2), "c.csv": (2, True, 1, 1)}
     assert landing_csv_load(lines).count() == 0
+
+
+def test_a_carriage_return_inside_a_line_is_invalid(spark):
+    # Made-up upload lines for the test: the CR sits mid-line, not at the end.
+    lines = frame(spark, {"d.csv": [HEADER, "1,2\r,3,4,2024-02-11,2,1.00,2.00"]})
+    report = {r.file_name: (r.n_bad_lines, r.first_bad_line) for r in landing_csv_rejects(lines).collect()}
+    assert report == {"d.csv": (1, 2)}
