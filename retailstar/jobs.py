@@ -90,6 +90,11 @@ def approx_monthly_active_customers(spark: SparkSession, source_dir: str) -> Dat
     return rv.approx_monthly_active_customers(_feeds(spark, source_dir).sales)
 
 
+def promotion_summary_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, lines, units, revenue and discount with and without a promotion."""
+    return rv.promotion_summary_by_month(_feeds(spark, source_dir).sales)
+
+
 def line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sales line with its total recomputed as quantity x unit price."""
     return rv.line_totals(_feeds(spark, source_dir).sales)

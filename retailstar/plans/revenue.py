@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.dates import calendar_columns, month_start
-from retailstar.functions.money import line_cents, money_from_cents, rounded_ratio
+from retailstar.functions.money import line_cents, money_from_cents, price_cents, rounded_ratio
 
 def _revenue_cents():
     return F.sum(line_cents()).alias("cents")
@@ -213,3 +213,29 @@ def line_totals(sales: DataFrame) -> DataFrame:
         "unit_price",
         (F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)").alias("total_amount"),
     )
+
+
+def promotion_summary_by_month(sales: DataFrame) -> DataFrame:
+    """Per sale month, lines, units, revenue and discount of sales with and
+    without a promotion, to size what promotions carry.
+
+    ``promoted`` is true when the line has a promotion id.  An omitted
+    discount counts as 0.00, the warehouse default.  One row per month and
+    ``promoted`` value with sales.
+    """
+    promoted = F.col("promotion_id").isNotNull()
+    return (
+        sales.groupBy(month_start("date").alias("sale_month"), promoted.alias("promoted"))
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.sum(F.col("quantity").cast("bigint")).alias("units"),
+            F.sum(line_cents()).alias("cents"),
+            F.sum(F.coalesce(price_cents("discount_amount"), F.lit(0))).alias("discount_cents"),
+        )
+        .select(
+            "sale_month", "promoted", "n_lines", "units",
+            money_from_cents("cents").alias("revenue"),
+            money_from_cents("discount_cents").alias("discount"),
+        )
+        .orderBy("sale_month", "promoted")
+    )
