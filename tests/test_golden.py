@@ -208,3 +208,21 @@ def test_segment_counts_over_all_score_triples(spark):
     labelled = grid.select(cu.segment_of(F.col("r"), F.col("f"), F.col("m")).alias("s"))
     counts = {r.s: r["count"] for r in labelled.groupBy("s").count().collect()}
     assert counts == {"Champion": 8, "Loyal": 19, "New": 8, "At Risk": 18, "Others": 72}
+
+
+def test_promotion_summary(spark):
+    from retailstar.schema import SALES_SCHEMA
+
+    t = fx.T0
+    lines = [
+        (1, 1, 1, 1, dt.date(2023, 1, 10), 2, D("10.00"), None, D("1.50"), 7, t),
+        (2, 1, 1, 1, dt.date(2023, 1, 11), 1, D("5.00"), None, None, None, t),
+        (3, 1, 1, 1, dt.date(2023, 1, 12), 3, D("1.00"), None, D("0.00"), None, t),
+        (4, 1, 1, 1, dt.date(2023, 2, 1), -1, D("4.00"), None, None, 9, t),
+    ]
+    sales = spark.createDataFrame(lines, SALES_SCHEMA)
+    assert rows(rv.promotion_summary_by_month(sales)) == [
+        (m(2023, 1), False, 2, 4, D("8"), D("0")),
+        (m(2023, 1), True, 1, 2, D("20"), D("1.5")),
+        (m(2023, 2), True, 1, -1, D("-4"), D("0")),
+    ]
