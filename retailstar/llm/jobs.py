@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retailstar.llm import quality, simhash, surrogates
+from retailstar.llm import mixing, pieces, quality, simhash, surrogates
 
 #: Key of the surrogates where the caller has no secret of their own.
 DEFAULT_KEY = "retailstar"
 
 
+def piece_model() -> bytes:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -29,3 +38,21 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_pii(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by surrogates."""
     return surrogates.with_surrogates(_table(spark, folder, "documents"), DEFAULT_KEY)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix of sources takes, and where
+    each copy goes."""
+    drawn = mixing.with_draws(_table(spark, folder, "documents"))
+    taken = (F.size("shards") * F.col("size")).alias("taken")
+    return drawn.select("doc_id", "source", "size", "source_size", "target", taken, "shards")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its
+    very text."""
+    model = piece_model()
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    out = docs.withColumn("ids", pieces.encoded(F.col("text"), model))
+    same = pieces.decoded(F.col("ids"), model).eqNullSafe(F.col("text"))
+    return out.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("round_trip"))
