@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import mixing, pieces, quality, simhash, surrogates
+from retailstar.llm import hashing, mixing, pieces, quality, simhash, surrogates, threshold
 
 #: Key of the surrogates where the caller has no secret of their own.
 DEFAULT_KEY = "retailstar"
@@ -56,3 +56,13 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     out = docs.withColumn("ids", pieces.encoded(F.col("text"), model))
     same = pieces.decoded(F.col("ids"), model).eqNullSafe(F.col("text"))
     return out.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("round_trip"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return hashing.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty largest inner products of every twentieth vector."""
+    return threshold.largest_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
