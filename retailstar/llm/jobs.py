@@ -8,17 +8,32 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import hashing, mixing, pieces, quality, simhash, surrogates, threshold
+from retailstar.llm import hashing, mixing, pieces, quality, simhash, surrogates, threshold, tokens, urls
+from retailstar.session import scratch_path
 
 #: Key of the surrogates where the caller has no secret of their own.
 DEFAULT_KEY = "retailstar"
 
+#: Hosts and paths whose pages are taken or left whatever they look like.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
 
 def piece_model() -> bytes:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
 
 
+def word_tokenizer() -> str:
+    """The definition of the word tokenizer in the folder TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -66,3 +81,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty largest inner products of every twentieth vector."""
     return threshold.largest_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path and verdict by rules and path templates."""
+    return urls.judged(_table(spark, folder, "pages"), URL_RULES)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as compressed token files, read them back and
+    report each document's place, size and checksum."""
+    path = scratch_path(spark, "token-files")
+    tokens.write_token_files(_table(spark, folder, "documents"), path, word_tokenizer())
+    return tokens.read_documents(spark, path)
