@@ -7,7 +7,6 @@ storage to freeze range-partitioned data before global numbering.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -36,13 +37,11 @@ def builder(master: str | None = None, app_name: str = "retailstar", **conf: str
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which must be on shared storage.
+    """The session's checkpoint folder, on storage that all machines share.
 
     The folder comes from ``spark.checkpoint.dir`` (or an explicit
-    ``SparkContext.setCheckpointDir``).  On a cluster the jobs never invent
-    one, since a folder local to one machine would not survive the loss of
-    that machine; only a single-machine ``local`` session without a setting
-    gets a fresh folder of its own.
+    ``SparkContext.setCheckpointDir``).  Without either it is one below the
+    warehouse folder, which a cluster must share in any case.
     """
     try:
         sc = spark.sparkContext
@@ -50,19 +49,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         # A remote (Spark Connect) session checkpoints on the server, in the
         # folder its configuration names.
         return spark.conf.get("spark.checkpoint.dir", "")
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="retailstar-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder on shared storage"
-    )
+    if not sc.getCheckpointDir():
+        default = warehouse_path(spark, "_checkpoints")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", default))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
