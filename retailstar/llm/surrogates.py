@@ -132,7 +132,10 @@ def _card(value: Column, digest: Column) -> Column:
     """A card number of the same network whose check digit is right exactly
     if the original's is."""
     body = F.concat(value.substr(1, 1), _like(F.expr("substring(value, 2, length(value) - 2)"), digest))
-    right = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(body, d.cast("string"))))[0]
+    digits = F.sequence(F.lit(0), F.lit(9))
+    fitting = F.filter(digits, lambda d: F.call_function("luhn_check", F.concat(body, d.cast("string"))))
+    # The planner may compute this for other kinds of values too, where no digit fits.
+    right = F.get(fitting, F.lit(0))
     off = F.when(F.call_function("luhn_check", value), 0).otherwise(1 + _byte(digest, F.lit(63)) % 9)
     return F.concat(body, ((right + off) % 10).cast("string"))
 
