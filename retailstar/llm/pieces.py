@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 SPACE = "▁"
 #: Distinct words whose pieces a task remembers, at most.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 @dataclass(frozen=True)
@@ -168,7 +168,7 @@ def encoded(text: Column, model: bytes) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(Vocabulary.from_model(model))
         for texts in batches:
-            yield pd.Series([None if t is None else encoder.encode(t) for t in texts], dtype=object)
+            yield texts.map(encoder.encode, na_action="ignore")
 
     return ids.asNondeterministic()(text)
 

@@ -30,7 +30,7 @@ SHARD_TOKENS = 1 << 20
 #: Passes over a shard, new rules in each, and how frequent a pair must be.
 ROUNDS, RULES, FREQUENT = 5, 2_048, 64
 #: Distinct words whose ids a task remembers, at most.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 _BUCKETS = 1 << 18
 
 SHARD_SCHEMA = (
