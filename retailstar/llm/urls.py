@@ -53,10 +53,8 @@ def _with_templates(urls: DataFrame) -> DataFrame:
         counts = out.groupBy("host", "template", F.get("segments", F.lit(level)).alias("segment")).agg(
             F.count(F.lit(1)).alias("n")
         )
-        node = Window.partitionBy("host", "template")
-        common = counts.withColumn("all", F.sum("n").over(node)).where(
-            f"segment IS NOT NULL AND n > 1 AND n >= {SHARE} * all"
-        )
+        node = counts.groupBy("host", "template").agg(F.sum("n").alias("all"))
+        common = counts.where("segment IS NOT NULL AND n > 1").join(node, ["host", "template"]).where(f"n >= {SHARE} * all")
         common = common.select("host", "template", "segment", F.lit(True).alias("common"))
         out = out.withColumn("segment", F.get("segments", F.lit(level))).join(common, ["host", "template", "segment"], "left")
         part = F.when(F.col("segment").isNull(), "").otherwise(
