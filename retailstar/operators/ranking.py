@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailstar.session import checkpoint_dir
+from retailstar.session import checkpoint_dir, partitions_for
 
 _POS = "__rank_pos"
 _PART = "__rank_part"
@@ -48,7 +48,7 @@ def with_position(
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = num_partitions or partitions_for(df)
     tagged = (
         df.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)

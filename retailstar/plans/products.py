@@ -123,13 +123,13 @@ def category_revenue_by_region(
         .groupBy("category", "region")
         .agg(F.sum("units").alias("units"), F.sum("cents").alias("cents"))
     )
-    region_total = F.sum("cents").over(Window.partitionBy("region"))
+    groups = groups.withColumn("region_cents", F.sum("cents").over(Window.partitionBy("region")))
     return groups.select(
         "category",
         "region",
         F.col("units").cast("bigint").alias("units"),
         money_from_cents("cents").alias("revenue"),
-        rounded_ratio(F.col("cents"), region_total, 10000).alias("share_pct"),
+        rounded_ratio(F.col("cents"), F.col("region_cents"), 10000).alias("share_pct"),
     ).orderBy(F.asc_nulls_last("region"), F.asc_nulls_last("category"))
 
 

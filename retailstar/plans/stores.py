@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.dates import month_start
 from retailstar.functions.money import line_cents, money_from_cents, rounded_ratio
-from retailstar.operators.joins import broadcast_if_small
 from retailstar.plans.profit import profit_by_product, profit_margin
 from retailstar.plans.revenue import growth_by
 
@@ -175,7 +174,7 @@ def approx_order_value_quantiles(
     most 1/accuracy of the store's line count.
     """
     lines = sales.select("store_id", line_cents().alias("cents"))
-    names = broadcast_if_small(stores.select("store_id", "store_name"))
+    names = stores.select("store_id", "store_name")
     q = F.percentile_approx("cents", [0.5, 0.9], accuracy)
     return (
         lines.join(names, "store_id")

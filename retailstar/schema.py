@@ -134,7 +134,7 @@ class TableSpec:
 WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     TableSpec(
         "dim_customer",
-        "Dimension table containing customer information",
+        "One row per version of a customer",
         (
             ColumnSpec("customer_id", "BIGINT", True, comment="Customer key"),
             ColumnSpec("first_name", "VARCHAR(100)", True),
@@ -148,7 +148,7 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     ),
     TableSpec(
         "dim_store",
-        "Dimension table containing store information",
+        "One row per store, with its region",
         (
             ColumnSpec("store_id", "BIGINT", True, comment="Store key"),
             ColumnSpec("store_name", "VARCHAR(255)", True),
@@ -161,7 +161,7 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     ),
     TableSpec(
         "dim_product",
-        "Dimension table containing product information",
+        "One row per version of a product, with cost and list price",
         (
             ColumnSpec("product_id", "BIGINT", True, comment="Product key"),
             ColumnSpec("product_name", "VARCHAR(255)", True),
@@ -175,7 +175,7 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     ),
     TableSpec(
         "dim_date",
-        "Date dimension table for time analysis",
+        "One row per calendar day",
         (
             ColumnSpec("date_id", "DATE", True),
             ColumnSpec("full_date", "DATE", True),
@@ -192,7 +192,7 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     ),
     TableSpec(
         "sales_fact",
-        "Fact table containing sales transactions",
+        "One row per product on a receipt",
         (
             ColumnSpec("transaction_id", "BIGINT", True),
             ColumnSpec("customer_id", "BIGINT", True),
@@ -201,11 +201,11 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
             ColumnSpec("sale_date", "DATE", True),
             ColumnSpec("quantity", "INT", True),
             ColumnSpec("unit_price", "DECIMAL(10,2)", True),
-            ColumnSpec("total_amount", "DECIMAL(12,2)", comment="quantity * unit_price"),
+            ColumnSpec("total_amount", "DECIMAL(12,2)", comment="Units times the price paid, discounts not taken off"),
             ColumnSpec(
                 "profit",
                 "DECIMAL(12,2)",
-                comment="Calculated as total_amount - (quantity * unit_cost from dim_product)",
+                comment="Line total less the units' cost; NULL if the cost is unknown",
             ),
             ColumnSpec("discount_amount", "DECIMAL(10,2)", default="0"),
             ColumnSpec("promotion_id", "BIGINT"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  AQE coalesces small shuffle
 # partitions and splits oversized ones in sort-merge joins; the session time
@@ -65,3 +65,20 @@ def warehouse_path(spark: SparkSession, *parts: str) -> str:
     """A path below the session's warehouse folder (``spark.sql.warehouse.dir``)."""
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return "/".join([base, *parts])
+
+
+# Bytes of input files for one task of a sort over all rows.
+PARTITION_BYTES = 64 << 20
+
+
+def partitions_for(df: DataFrame, partition_bytes: int = PARTITION_BYTES) -> int:
+    """How many partitions a sort of ``df`` needs: in proportion to the bytes
+    of the tables it reads, and at least ``spark.sql.shuffle.partitions``."""
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    plan = getattr(df, "_jdf", None)
+    if plan is None:  # a remote session has no plan to ask
+        return least
+    leaves = plan.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    # Rows made in memory have no known size and report an enormous one.
+    return max(least, -(-size // partition_bytes)) if size < 1 << 60 else least

@@ -49,7 +49,7 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     mark from the start of line 1.  Data lines need exactly eight fields;
     fields are trimmed of spaces and an empty field is NULL.
     """
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     text = F.when(F.col("line_number") == 1, F.regexp_replace(text, "^\\ufeff", "")).otherwise(text)
     df = lines.select("file_name", "line_number", text.alias("text"))
     fields = F.split("text", ",", -1)
@@ -79,11 +79,15 @@ def landing_file_report(lines: DataFrame) -> DataFrame:
     parsed = parse_landing_lines(lines)
     bad_header = F.col("is_header") & ~F.col("header_ok")
     bad_line = F.col("is_data") & ~F.col("is_valid")
+    good_header = F.max(F.coalesce(F.col("is_header") & F.col("header_ok"), F.lit(False)))
     return parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.coalesce(F.max(bad_header), F.lit(True)).alias("bad_header"),
+        (~good_header).alias("bad_header"),
         F.count_if(bad_line).alias("n_bad_lines"),
-        F.min(F.when(bad_header | bad_line, F.col("line_number"))).alias("first_bad_line"),
+        # A file without its line 1 is bad from there on.
+        F.when(~good_header, 1)
+        .otherwise(F.min(F.when(bad_header | bad_line, F.col("line_number"))))
+        .alias("first_bad_line"),
     )
 
 

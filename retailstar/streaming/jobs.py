@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from retailstar.functions.dates import month_start
 from retailstar.functions.money import line_cents, money_from_cents
 from retailstar.operators.facts import build_sales_fact
-from retailstar.operators.joins import broadcast_if_small
 from retailstar.schema import SALES_SCHEMA
 
 
@@ -74,10 +73,9 @@ def monthly_revenue_stream(sales_stream: DataFrame) -> DataFrame:
 def daily_region_revenue_stream(sales_stream: DataFrame, stores: DataFrame) -> DataFrame:
     """Running revenue per store region and sale day of a sales stream.
 
-    The stores table is joined statically; it is broadcast only after its
-    size is checked.
+    The stores table is joined statically.
     """
-    regions = broadcast_if_small(stores.select("store_id", "region"))
+    regions = stores.select("store_id", "region")
     joined = sales_stream.join(regions, "store_id")
     return joined.groupBy("region", F.col("date").alias("sale_date")).agg(
         F.sum(line_cents()).alias("cents")

@@ -55,10 +55,41 @@ def test_conform_and_defaults(spark):
     from tests import fixtures as fx
 
     stamp = dt.datetime(2024, 5, 1, 3, 0, 0)
-    fact = conform_fact(with_defaults(with_profit(fx.sales(spark), fx.products(spark)), stamp))
-    assert tuple(fact.columns) == FACT_COLUMNS
+    bare = fx.sales(spark).drop("discount_amount", "promotion_id", "created_at")
+    fact = conform_fact(with_defaults(with_profit(bare, fx.products(spark)), stamp))
+    assert set(fact.columns) == set(FACT_COLUMNS)
     rows = fact.collect()
     assert {r.created_at for r in rows} == {stamp}
     assert {r.discount_amount for r in rows} == {D("0.00")} and {r.promotion_id for r in rows} == {None}
     assert sorted((r.transaction_id, r.profit) for r in rows) == [
         (1, D("8.00")), (2, D("8.00")), (3, D("16.00")), (4, D("12.00")), (5, D("8.00")), (6, D("-1.00"))]
+
+
+def test_defaults_leave_supplied_values(spark):
+    from retailstar.operators.facts import with_defaults
+
+    given = spark.sql("SELECT 117.89BD discount_amount, 36L promotion_id UNION ALL SELECT NULL, NULL")
+    got = with_defaults(given).collect()
+    assert [(r.discount_amount, r.promotion_id) for r in got] == [(D("117.89"), 36), (None, None)]
+    assert all(r.created_at for r in got)
+
+
+def test_rewriting_the_layout_drops_old_months(spark, scratch):
+    from retailstar.sources.sinks import write_fact_layout
+
+    fact = spark.sql("SELECT DATE'2024-01-05' sale_date, 1L transaction_id UNION ALL SELECT DATE'2024-02-05', 2L")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_fact_layout(fact, f"{scratch}/layout")
+        write_fact_layout(fact.where("transaction_id = 2"), f"{scratch}/layout")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.transaction_id for r in spark.read.parquet(f"{scratch}/layout").collect()] == [2]
+
+
+def test_partitions_grow_with_the_input(spark, odd_dir):
+    from retailstar.session import partitions_for
+
+    sales = Feeds(spark, odd_dir).sales
+    assert partitions_for(sales) == 8
+    assert partitions_for(sales, 1000) > partitions_for(sales, 10_000) > 8

@@ -45,3 +45,14 @@ def test_a_carriage_return_inside_a_line_is_invalid(spark):
     lines = frame(spark, {"d.csv": [HEADER, "1,2\r,3,4,2024-02-11,2,1.00,2.00"]})
     report = {r.file_name: (r.n_bad_lines, r.first_bad_line) for r in landing_csv_rejects(lines).collect()}
     assert report == {"d.csv": (1, 2)}
+
+
+def test_a_file_without_line_1_and_a_doubled_carriage_return_are_rejected(spark):
+    # Made-up upload lines for the test.
+    good = "1,2,3,4,2024-02-11,2,1.00,2.00"
+    lines = spark.createDataFrame(
+        [("e.csv", 2, good), ("f.csv", 1, HEADER), ("f.csv", 2, good + "\r\r")], LANDING_LINES_SCHEMA
+    )
+    report = {r.file_name: tuple(r)[1:] for r in landing_csv_rejects(lines).collect()}
+    assert report == {"e.csv": (1, True, 0, 1), "f.csv": (2, False, 1, 2)}
+    assert landing_csv_load(lines).count() == 0

@@ -161,3 +161,18 @@ def test_created_tables_enforce_declared_lengths(spark):
     with pytest.raises(Exception):
         spark.sql("INSERT INTO star_lengths.dim_store (store_id, store_name, region) "
                   "VALUES (1, 'Alder', '" + "N" * 51 + "')")
+
+
+def test_load_survives_a_new_session_and_a_leftover_folder(spark, odd_dir):
+    from retailstar.session import warehouse_path
+    from retailstar.sources.sinks import replace_table
+
+    old = spark.range(3).toDF("n")
+    replace_table(old, "`default`.`restarted`")
+    # Another session knows the folder's files but not the table.
+    spark.sql("DROP TABLE `default`.`restarted`")
+    spark.range(1).write.parquet(warehouse_path(spark, "restarted"))  # as a killed write leaves it
+    replace_table(spark.range(5).toDF("n"), "`default`.`restarted`")
+    assert spark.table("restarted").count() == 5
+    replace_table(spark.range(2).toDF("m"), "`default`.`restarted`")
+    assert spark.table("restarted").columns == ["m"]

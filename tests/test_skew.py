@@ -2,7 +2,6 @@
 adaptive skew splitting, so a hot key (the walk-in guest) is spread over
 several tasks instead of one."""
 
-from retailstar.operators import joins
 from retailstar.plans import warehouse as wh
 from retailstar.sources.feeds import Feeds
 
@@ -16,10 +15,7 @@ SKEW_CONF = {
 }
 
 
-def test_hot_customer_partition_is_split(spark, odd_dir, monkeypatch):
-    # Pretend every dimension is too large to broadcast.
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
-    monkeypatch.setattr(wh, "broadcast_if_small", lambda df, max_rows=0: df)
+def test_hot_customer_partition_is_split(spark, odd_dir):
     old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
     for k, v in SKEW_CONF.items():
         spark.conf.set(k, v)
@@ -39,3 +35,11 @@ def test_hot_customer_partition_is_split(spark, odd_dir, monkeypatch):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_small_dimensions_are_broadcast_without_a_job(spark, odd_dir):
+    f = Feeds(spark, odd_dir)
+    spark.sparkContext.setJobGroup("building", "no job may run here")
+    df = wh.denormalized_sales(f.sales, f.customers, f.stores, f.products)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    assert df._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 3
