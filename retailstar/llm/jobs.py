@@ -68,9 +68,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     very text."""
     model = piece_model()
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    out = docs.withColumn("ids", pieces.encoded(F.col("text"), model))
-    same = pieces.decoded(F.col("ids"), model).eqNullSafe(F.col("text"))
-    return out.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("round_trip"))
+    read = pieces.with_decoded(pieces.with_ids(docs, model), model)
+    same = F.col("decoded").eqNullSafe(F.col("text"))
+    return read.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("round_trip"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,20 +11,22 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
 
 SPACE = "▁"
 #: Distinct words whose pieces a task remembers, at most.
 REMEMBERED = 150_000
+#: Rows that are encoded or decoded at a time.
+SLICE = 128
 
 
 @dataclass(frozen=True)
@@ -161,25 +163,45 @@ class Decoder:
         return b"".join([self.bytes[i] for i in ids])[1:].decode("utf-8", "surrogatepass")
 
 
-def encoded(text: Column, model: bytes) -> Column:
-    """The piece ids of ``text``: NULL for NULL, empty for an empty text."""
+def _with_column(df: DataFrame, name: str, kind: DataType, values: Callable[[], Callable]) -> DataFrame:
+    """``df`` with the column ``name``, replaced if there is one.
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(Vocabulary.from_model(model))
-        for texts in batches:
-            yield texts.map(encoder.encode, na_action="ignore")
+    ``values`` is called once a task and gives a function from a slice of
+    rows to the new column's values.  Slices are small, so that a task holds
+    few texts and results at a time, however large Spark's batches are.
+    """
+    kept = df.drop(name)
+    schema = StructType(kept.schema.fields).add(name, kind)
+    kept_names, out_type = kept.columns, to_arrow_type(kind)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = values()
+        for batch in batches:
+            for i in range(0, batch.num_rows, SLICE):
+                part = batch.slice(i, SLICE)
+                columns = {n: part.column(n) for n in kept_names}
+                yield pa.RecordBatch.from_pydict(columns | {name: pa.array(of(part), out_type)})
+
+    return kept.mapInArrow(add, schema)
+
+
+def with_ids(docs: DataFrame, model: bytes) -> DataFrame:
+    """``docs`` with ``ids``, the piece ids of ``text``: NULL for NULL, empty
+    for an empty text.  An ``ids`` column of ``docs`` is replaced."""
+
+    def encoder() -> Callable:
+        encode = Encoder(Vocabulary.from_model(model)).encode
+        return lambda part: [None if t is None else encode(t) for t in part.column("text").to_pylist()]
 
-    return ids.asNondeterministic()(text)
+    return _with_column(docs, "ids", ArrayType(IntegerType()), encoder)
 
 
-def decoded(ids: Column, model: bytes) -> Column:
-    """The text that ``ids`` encode: NULL for NULL."""
+def with_decoded(docs: DataFrame, model: bytes, name: str = "decoded") -> DataFrame:
+    """``docs`` with the text that ``ids`` stand for as column ``name``: NULL
+    for NULL."""
 
-    @F.pandas_udf(StringType())
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = Decoder(Vocabulary.from_model(model))
-        for rows in batches:
-            yield pd.Series([None if r is None else decoder.decode(r.tolist()) for r in rows], dtype=object)
+    def decoder() -> Callable:
+        decode = Decoder(Vocabulary.from_model(model)).decode
+        return lambda part: [None if r is None else decode(r) for r in part.column("ids").to_pylist()]
 
-    return texts.asNondeterministic()(ids)
+    return _with_column(docs, name, StringType(), decoder)
