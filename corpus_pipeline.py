@@ -8,7 +8,6 @@ result as Parquet and gives it to the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailstar.llm import jobs, mixing, pieces, quality, simhash, surrogates
 from retailstar.llm.scratch import saved
@@ -37,7 +36,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """With the SentencePiece ids of every text."""
-    return docs.withColumn("ids", pieces.encoded(F.col("text"), jobs.piece_model()))
+    return pieces.with_ids(docs, jobs.piece_model())
 
 
 STAGES = [
