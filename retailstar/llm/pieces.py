@@ -171,7 +171,7 @@ def _with_column(df: DataFrame, name: str, kind: DataType, values: Callable[[],
     few texts and results at a time, however large Spark's batches are.
     """
     kept = df.drop(name)
-    schema = StructType(kept.schema.fields).add(name, kind)
+    schema = StructType([*kept.schema.fields]).add(name, kind)
     kept_names, out_type = kept.columns, to_arrow_type(kind)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
