@@ -313,6 +313,11 @@ def rfm_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return cu.rfm_segment_counts(f.sales, f.customers)
 
 
+def buyer_movements_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New, retained, reactivated and lost buyers per month."""
+    return cu.buyer_movements_by_month(_feeds(spark, source_dir).sales)
+
+
 # Current dimension versions.
 
 def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -364,6 +369,14 @@ def landing_csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return ld.landing_csv_rejects(_feeds(spark, source_dir).landing_lines)
 
 
+def quarantined_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines set aside from the fact, with the reasons."""
+    from retailstar.plans.quarantine import quarantined_sales as set_aside
+
+    f = _feeds(spark, source_dir)
+    return set_aside(f.sales, f.customers, f.stores, f.products)
+
+
 # Fact building, loads and exports.
 
 def build_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:

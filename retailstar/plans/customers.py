@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.dates import month_start, months_between_starts
@@ -334,3 +334,46 @@ def rfm_segment_counts(
         )
         .orderBy("segment")
     )
+
+
+def buyer_movements_by_month(sales: DataFrame) -> DataFrame:
+    """New, retained, reactivated and lost buyers per month, with the revenue
+    of each group.
+
+    A buyer is new in the first month with a sale, retained after a sale in
+    the month just before and reactivated otherwise.  Lost are the buyers of
+    the month just before without a sale in this one.
+    """
+    monthly = (
+        sales.where("customer_id IS NOT NULL")
+        .groupBy("customer_id", F.trunc("date", "month").alias("sale_month"))
+        .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"))
+    )
+    last = F.lag("sale_month").over(Window.partitionBy("customer_id").orderBy("sale_month"))
+    before = F.add_months("sale_month", -1)
+    kind = F.when(last.isNull(), "new").when(last == before, "retained").otherwise("reactivated")
+    groups = ("new", "retained", "reactivated")
+    counted = (
+        monthly.withColumn("kind", kind)
+        .groupBy("sale_month")
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            *[F.count_if(F.col("kind") == g).alias(f"{g}_buyers") for g in groups],
+            *[
+                F.coalesce(F.sum(F.when(F.col("kind") == g, F.col("revenue"))), F.lit(0))
+                .cast("decimal(22,2)")
+                .alias(f"{g}_revenue")
+                for g in groups
+            ],
+        )
+    )
+    # One row a month: the window holds a few hundred rows at any size.
+    months = F.year("sale_month") * 12 + F.month("sale_month")
+    just_before = F.sum("buyers").over(Window.orderBy(months).rangeBetween(-1, -1))
+    lost = F.coalesce(just_before, F.lit(0)) - F.col("retained_buyers")
+    return counted.select(
+        "sale_month",
+        *[f"{g}_buyers" for g in groups],
+        lost.alias("lost_buyers"),
+        *[f"{g}_revenue" for g in groups],
+    ).orderBy("sale_month")
