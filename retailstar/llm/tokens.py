@@ -1,7 +1,7 @@
 """Token-id files compressed by grammar.
 
 Documents are tokenised in the order of their ids and packed into shards of
-about a million tokens.  In each shard the frequent pairs of neighbouring
+about half a million tokens.  In each shard the frequent pairs of neighbouring
 ids are replaced by new ids (nonterminals), again and again (Re-Pair).  A
 shard stores its rules, how many tokens each stands for and where each
 document begins, so any document can be decoded without the others.
@@ -19,18 +19,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 #: Ends every document.
 END = 2
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 19
 #: Passes over a shard, new rules in each, and how frequent a pair must be.
 ROUNDS, RULES, FREQUENT = 5, 2_048, 64
 #: Distinct words whose ids a task remembers, at most.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 _BUCKETS = 1 << 18
 
 SHARD_SCHEMA = (
@@ -148,25 +151,27 @@ def write_token_files(docs: DataFrame, path: str, definition: str) -> None:
     or empty text is stored as its end alone, a repeated row again.
     """
 
-    def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = to_arrow_schema(StructType.fromDDL(SHARD_SCHEMA))
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(definition)
         number = TaskContext.get().partitionId() << 32
         doc_ids, ready, size = [], [], 0
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.iloc[i : i + 256]
-                for doc_id, ids in zip(part["doc_id"], tokenizer.encode(part["text"]), strict=True):
-                    doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
+            for i in range(0, batch.num_rows, 128):  # few texts at a time as Python strings
+                numbers, texts = (part.to_pylist() for part in batch.slice(i, 128).columns)
+                for doc_id, ids in zip(numbers, tokenizer.encode(texts), strict=True):
+                    doc_ids.append(doc_id)
                     ready.append(ids)
                     size += len(ids)
                     if size >= SHARD_TOKENS:
-                        yield pd.DataFrame([_shard(number, doc_ids, ready)])
+                        yield pa.RecordBatch.from_pylist([_shard(number, doc_ids, ready)], schema)
                         doc_ids, ready, size, number = [], [], 0, number + 1
         if ready:
-            yield pd.DataFrame([_shard(number, doc_ids, ready)])
+            yield pa.RecordBatch.from_pylist([_shard(number, doc_ids, ready)], schema)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInPandas(shards, SHARD_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(shards, SHARD_SCHEMA).write.parquet(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
