@@ -13,6 +13,7 @@ and the packed ``rules``, ``lengths`` and ``sequence``.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -33,7 +34,9 @@ SHARD_TOKENS = 1 << 19
 #: Passes over a shard, new rules in each, and how frequent a pair must be.
 ROUNDS, RULES, FREQUENT = 5, 2_048, 64
 #: Distinct words whose ids a task remembers, at most.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
+#: Marks that often follow a word.
+_MARKS = ",.;:!?%&#*"
 _BUCKETS = 1 << 18
 
 SHARD_SCHEMA = (
@@ -42,12 +45,25 @@ SHARD_SCHEMA = (
 )
 
 
+def _is_letters(word: str) -> bool:
+    """Whether ``word`` is letters only, also once normalised."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordTokenizer:
     """Tokenises texts word by word with a tokenizer that never joins or
-    looks across white space, remembering the words it has seen."""
+    looks across white space, remembering the words it has seen.
+
+    New words of letters only are tokenised as one line, which costs a
+    fraction of a call for each.  The tokenizer marks the last token of every
+    run of letters, and that is where the line's ids are cut into words.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
@@ -55,12 +71,37 @@ class WordTokenizer:
         split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
-        new = list({w for words in split for w in words}.difference(self.known))
-        for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = array("I", e.ids).tobytes()
+        self._learn(set().union(*split).difference(self.known))
         end = array("I", [END]).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, np.uint32) for words in split]
 
+    def _learn(self, new: set[str]) -> None:
+        # A mark behind the letters is a run of its own and has its own ids.
+        stems = {w: stem for w in new if _is_letters(stem := w.rstrip(_MARKS))}
+        letters = list(set(stems.values()).difference(self.known))
+        marks = {w[len(stem) :] for w, stem in stems.items()}.difference(self.known)
+        self._learn_one_by_one([*marks, *new.difference(stems)])
+        for i in range(0, len(letters), 1024):
+            self._learn_line(letters[i : i + 1024])
+        for w, stem in stems.items():
+            if w != stem:
+                self.known[w] = self.known[stem] + self.known[w[len(stem) :]]
+
+    def _learn_line(self, words: list[str]) -> None:
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.uint32)
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) != len(words):  # some word is more than one run once normalised
+            self._learn_one_by_one(words)
+            return
+        packed, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self.known[word] = packed[start:end]
+            start = end
+
+    def _learn_one_by_one(self, words: list[str]) -> None:
+        for word, e in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.known[word] = array("I", e.ids).tobytes()
+
 
 def repair(ids: np.ndarray, final: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """The compressed sequence, which of its ids end a document, the rules
