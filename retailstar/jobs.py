@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.operators import checks
+from retailstar.plans import assortment
 from retailstar.plans import customers as cu
 from retailstar.plans import generate as ge
 from retailstar.plans import products as pr
+from retailstar.plans import quarantine
 from retailstar.plans import revenue as rv
 from retailstar.plans import stores as st
 from retailstar.plans import warehouse as wh
-from retailstar.session import warehouse_path
+from retailstar.session import scratch_path, warehouse_path
 from retailstar.sources import landing as ld
 from retailstar.sources.feeds import Feeds
 
@@ -334,6 +336,18 @@ def current_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_versions(_feeds(spark, source_dir).products, "product_id")
 
 
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product's revenue, rank and ABC class."""
+    f = _feeds(spark, source_dir)
+    return assortment.product_abc_classes(f.products, f.sales)
+
+
+def product_price_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each product sold and earned under each price and cost."""
+    f = _feeds(spark, source_dir)
+    return assortment.product_price_periods(f.products, f.sales)
+
+
 # Integrity checks.
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -371,10 +385,8 @@ def landing_csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantined_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines set aside from the fact, with the reasons."""
-    from retailstar.plans.quarantine import quarantined_sales as set_aside
-
     f = _feeds(spark, source_dir)
-    return set_aside(f.sales, f.customers, f.stores, f.products)
+    return quarantine.quarantined_sales(f.sales, f.customers, f.stores, f.products)
 
 
 # Fact building, loads and exports.
@@ -408,6 +420,20 @@ def load_star(
     return wh.load_star(spark, _raw_tables(Feeds(spark, source_dir, fmt)), database)
 
 
+def load_star_csv(spark: SparkSession, source_dir: str, database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Export the feeds as CSV, load the warehouse from the files alone and
+    report each table's control totals."""
+    folder = scratch_path(spark, "csv-load")
+    wh.export_star_csv(spark, _raw_tables(_feeds(spark, source_dir)), folder)
+    return wh.load_star_csv(spark, _raw_tables(Feeds(spark, folder, "csv")), database)
+
+
+def load_star_quarantine(spark: SparkSession, source_dir: str, database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Load the rows that keep the declared constraints, set the others aside
+    and report how many of each there are."""
+    return quarantine.load_star_quarantine(spark, _raw_tables(_feeds(spark, source_dir)), database)
+
+
 def load_star_strict(
     spark: SparkSession, source_dir: str, database: str = WAREHOUSE_DATABASE, fmt: str = "parquet"
 ) -> DataFrame:
