@@ -104,13 +104,16 @@ class Encoder:
         return [self.byte_ids[b] for b in text.encode("utf-8", "surrogatepass")]
 
     def part(self, part: str) -> bytes:
-        """The packed ids of a string without breaks.  A last character that
-        no piece joins to the one before is encoded by itself, so that a word
-        before a comma is the word known without it."""
+        """The packed ids of a string without breaks.  Last characters that
+        no piece joins to the one before are encoded by themselves, so that a
+        word before a comma is the word known without it."""
         found = self.parts.get(part)
         if found is None:
-            if part[-2:] not in self.joined and len(part) > 1:
-                return self.part(part[:-1]) + self.part(part[-1])
+            end = len(part)
+            while end > 1 and part[end - 2 : end] not in self.joined:
+                end -= 1
+            if end < len(part):
+                return b"".join(map(self.part, [part[:end], *part[end:]]))
             found = _packed(self.viterbi(part))
             _remember(self.parts, part, found)
         return found
