@@ -2,8 +2,8 @@
 
 Every source's documents are dealt into blocks by a hash.  A source's target
 decides how often all its blocks are drawn and which further ones are drawn
-once more; the last words of the target are filled from single documents of
-one more block.  All drawn blocks then go down a splitting tree: each node
+once more; the last words of the target, fewer than any other block has, are
+filled from single documents of further blocks.  All drawn blocks then go down a splitting tree: each node
 sends a random half of its blocks to either side, so the sources' counts
 split by the multivariate hypergeometric distribution while their totals
 stay exact, until every leaf holds the blocks of one output shard.  Within a
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from retailstar.llm.scratch import saved
 
 #: Blocks of each source, and the documents from which a source's last words
-#: are chosen, at least.
+#: are chosen, at least; more if those can't fill the gap.
 BLOCKS, LAST_DOCUMENTS = 256, 128
 #: How often a document may be drawn.
 MAX_COPIES = 3
@@ -60,24 +60,43 @@ def _drawn_blocks(sized: DataFrame, seed: int) -> DataFrame:
     """Per (source, block): how often it is drawn whole, ``times``, and
     whether it is one of those that give single documents, ``last``, with the
     source's remaining words, ``gap``."""
-    blocks = saved(
-        sized.groupBy("source", _BUCKET).agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n")), "blocks"
-    )
+    blocks = saved(sized.groupBy("source", _BUCKET).agg(F.sum("size").alias("words")), "blocks")
     sources = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")))
-    sources = sources.withColumnRenamed("source", "_source")
     every = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    permuted = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), _BUCKET), _BUCKET)
-    whole = F.col("upto") <= F.col("rest")
+    sources = sources.withColumn("every", every.cast("int")).withColumnRenamed("source", "_s")
+    sources = sources.withColumn("rest", F.col("target") - F.col("every") * F.col("source_size"))
+
+    # In random order, every block is drawn that fits what is left, so that
+    # the gap ends up smaller than each block not drawn.
+    lot = F.xxhash64(F.lit(seed), _BUCKET)
+    order = F.sort_array(F.collect_list(F.struct(lot.alias("lot"), F.col(_BUCKET).alias("block"), "words")))
+    filled = F.aggregate(
+        "order",
+        F.struct(F.col("rest").alias("gap"), F.array().cast("array<int>").alias("whole")),
+        lambda a, b: F.when(
+            (F.col("rest") > 0) & (b["words"] <= a["gap"]),
+            F.struct((a["gap"] - b["words"]).alias("gap"), F.concat(a["whole"], F.array(b["block"])).alias("whole")),
+        ).otherwise(a),
+    )
+    sources = blocks.groupBy("source").agg(order.alias("order")).join(sources, F.col("source").eqNullSafe(F.col("_s")))
+    sources = sources.select(F.col("source").alias("_s"), "source_size", "target", "every", filled.alias("filled"))
+    sources = saved(sources.select("_s", "source_size", "target", "every", "filled.*"), "filled-sources")
+
+    same = F.col("source").eqNullSafe(F.col("_s"))
+    whole = F.array_contains("whole", F.col(_BUCKET))
+    fits = F.col("size") <= F.col("gap")
+    usable = sized.join(sources, same).where(~whole & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")))
+    usable = usable.groupBy(F.col("source").alias("_u"), F.col(_BUCKET).alias("_b")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(fits, F.col("size")).otherwise(0)).alias("fitting")
+    )
+    earlier = Window.partitionBy("source").orderBy(lot, _BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    n, fitting = (F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in ("n", "fitting"))
+    needed = (n < LAST_DOCUMENTS) | ((F.col("fitting") > 0) & (fitting < F.col("gap")))
     return (
-        blocks.join(sources, F.col("source").eqNullSafe(F.col("_source")))
-        .drop("_source")
-        .withColumn("every", every.cast("int"))
-        .withColumn("rest", F.col("target") - F.col("every") * F.col("source_size"))
-        .withColumn("upto", F.sum("words").over(permuted))
-        .withColumn("before", F.sum(F.when(~whole, F.col("n")).otherwise(0)).over(permuted) - F.col("n"))
-        .withColumn("last", ~whole & (F.col("before") < LAST_DOCUMENTS) & (F.col("rest") >= 1))
-        .withColumn("gap", F.col("rest") - F.sum(F.when(whole, F.col("words")).otherwise(0)).over(Window.partitionBy("source")))
-        .withColumn("times", F.col("every") + F.when(whole & (F.col("rest") > 0), 1).otherwise(0))
+        blocks.join(sources, same)
+        .join(usable, F.col("source").eqNullSafe(F.col("_u")) & (F.col(_BUCKET) == F.col("_b")), "left")
+        .withColumn("last", F.col("n").isNotNull() & (F.col("gap") >= 1) & needed)
+        .withColumn("times", F.col("every") + whole.cast("int"))
         .select("source", _BUCKET, "source_size", "target", "times", "last", "gap")
     )
 
@@ -91,6 +110,7 @@ def _last_documents(sized: DataFrame, blocks: DataFrame) -> DataFrame:
     """
     chosen = blocks.where("last").select(F.col("source").alias("_s"), F.col(_BUCKET).alias("_b"), F.col("gap").alias("room"))
     rows = sized.where("size > 0").join(chosen, F.col("source").eqNullSafe(F.col("_s")) & (F.col(_BUCKET) == F.col("_b")))
+    rows = rows.where("size < 2 * room")
     rows = rows.select("source", "size", _KEY, "room").withColumn("drawn", F.lit(False))
     source = Window.partitionBy("source")
     by_key = source.orderBy(_KEY)
