@@ -40,7 +40,7 @@ KINDS = {
     "secret": r"(?=[tpsa])(?<![\w=])(?:token|password|passwd|secret|api_?key)\s?[=:]\s?[\"']?[A-Za-z0-9_+/-]{8,}",
     "key": r"A(?<!\wA)KIA[0-9A-Z]{16}\b",
     "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "card": r"\d(?<!\d\d)(?:[ -]?\d){12,18}(?!\d)",
+    "card": r"\d(?<!\d\d)(?:\d{12,18}|\d{3}(?:(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|[ -]\d{6}[ -]\d{4,5}))(?!\d)",
     "phone": r"\+(?<![\w+]\+)\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
     r"|\((?<!\w\()\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "name": rf"{_TITLED}(?: {_NAME}){{0,2}}",
@@ -95,11 +95,31 @@ def _values(rest: Column, kind: Column, lead: Column) -> Column:
     return F.when(kind == "name", named).otherwise(F.array(F.struct(kind.alias("kind"), value.alias("value"))))
 
 
+def _card_number(text: Column) -> Column:
+    """The part of ``text`` whose check digit is right: four groups of four,
+    which an expiry date may follow, or all of it.  Empty for other numbers."""
+
+    def right(number: Column) -> Column:
+        return F.call_function("luhn_check", F.regexp_replace(number, "[^0-9]", ""))
+
+    groups = F.regexp_extract(text, r"^\d{4}(?:[ -]\d{4}){3}", 0)
+    return F.when((groups != "") & right(groups), groups).when(right(text), text).otherwise("")
+
+
 def _mention(text: Column) -> Column:
-    lead = F.regexp_extract(text, _LEAD, 0)
-    rest = text.substr(F.length(lead) + 1, F.length(text))
+    """``text`` as the ``lead``, the ``rest`` to be replaced and the ``tail``;
+    a number that is no card's is all tail and has no values."""
     kind = _kind(text)
-    return F.struct(kind.alias("kind"), lead.alias("lead"), rest.alias("rest"), _values(rest, kind, lead).alias("values"))
+    lead = F.regexp_extract(text, _LEAD, 0)
+    behind = text.substr(F.length(lead) + 1, F.length(text))
+    rest = F.when(kind == "card", _card_number(text)).otherwise(behind)
+    return F.struct(
+        kind.alias("kind"),
+        lead.alias("lead"),
+        rest.alias("rest"),
+        behind.substr(F.length(rest) + 1, F.length(behind)).alias("tail"),
+        F.filter(_values(rest, kind, lead), lambda _: rest != "").alias("values"),
+    )
 
 
 def _byte(digest: Column, i: Column) -> Column:
@@ -129,15 +149,12 @@ def _like(value: Column, digest: Column) -> Column:
 
 
 def _card(value: Column, digest: Column) -> Column:
-    """A card number of the same network whose check digit is right exactly
-    if the original's is."""
+    """A card number of the same network with the right check digit."""
     body = F.concat(value.substr(1, 1), _like(F.expr("substring(value, 2, length(value) - 2)"), digest))
     digits = F.sequence(F.lit(0), F.lit(9))
     fitting = F.filter(digits, lambda d: F.call_function("luhn_check", F.concat(body, d.cast("string"))))
     # The planner may compute this for other kinds of values too, where no digit fits.
-    right = F.get(fitting, F.lit(0))
-    off = F.when(F.call_function("luhn_check", value), 0).otherwise(1 + _byte(digest, F.lit(63)) % 9)
-    return F.concat(body, ((right + off) % 10).cast("string"))
+    return F.concat(body, F.get(fitting, F.lit(0)).cast("string"))
 
 
 def _syllables(choice: list[str], digest: Column, n: Column) -> Column:
@@ -211,7 +228,7 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
 
 
 def _rendered(mention: Column, surrogate: Column) -> Column:
-    """The surrogate in the mention's own format, behind its lead."""
+    """The surrogate in the mention's own format, between its lead and tail."""
     kind, rest = mention["kind"], mention["rest"]
     digits = F.regexp_replace(surrogate, "[^0-9]", "")
     filled = F.aggregate(
@@ -227,6 +244,7 @@ def _rendered(mention: Column, surrogate: Column) -> Column:
     return F.concat(
         mention["lead"],
         F.when(kind.isin("card", "phone"), filled).when(loud, F.upper(surrogate)).otherwise(surrogate),
+        mention["tail"],
     )
 
 
@@ -259,9 +277,9 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     )
 
     def replaced(m: Column, i: Column) -> Column:
-        words = F.transform(F.sequence(F.lit(0), F.size(m["values"]) - 1), lambda j: F.col("_pii_new")[i * 4 + j])
+        words = F.transform(m["values"], lambda _, j: F.col("_pii_new")[i * 4 + j])
         return F.concat(_rendered(m, F.array_join(words, " ")), F.col("_pii_between")[i + 1])
 
     new = F.concat(F.col("_pii_between")[0], F.array_join(F.transform("_pii_found", replaced), ""))
-    changed = marked.join(by_row, "_pii_row").withColumn(text, new).select(*docs.columns)
+    changed = marked.join(by_row, "_pii_row", "left").withColumn(text, new).select(*docs.columns)
     return docs.where(~found).union(changed)
