@@ -34,22 +34,26 @@ _NAME = r"\p{Lu}[\p{L}'’-]*\p{L}"
 _TITLES = [t for titles in TITLES.values() for t in titles]
 _TITLE = "|".join(_TITLES)
 _TITLED = rf"(?=[{''.join(sorted({t[0] for t in _TITLES}))}])(?<!\p{{L}})(?:{_TITLE})\.? {_NAME}"
+#: What announces a secret: its name, with the quote that ends it in JSON.
+_SECRET = r"(?i:token|password|passwd|secret|api[_-]?key)[\"']?\s?[=:]\s?"
 #: The pattern of each kind of mention.  Where two fit, the first wins.  Each
 #: starts with a test of one character, which most positions fail.
 KINDS = {
-    "secret": r"(?=[tpsa])(?<![\w=])(?:token|password|passwd|secret|api_?key)\s?[=:]\s?[\"']?[A-Za-z0-9_+/-]{8,}",
+    "secret": rf"(?=[tpsaTPSA])(?<![A-Za-z0-9=]){_SECRET}(?:[\"'][^\"'\s]{{8,}}(?=[\"'])|[\"']?[A-Za-z0-9_+/-]{{8,}})",
     "key": r"A(?<!\wA)KIA[0-9A-Z]{16}\b",
     "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"\d(?<!\d\d)(?:\d{12,18}|\d{3}(?:(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|[ -]\d{6}[ -]\d{4,5}))(?!\d)",
+    "ssn": r"(?=\d)(?<![\w.-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])",
     "phone": r"\+(?<![\w+]\+)\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
-    r"|\((?<!\w\()\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    r"|\((?<!\w\()\d{3}\) ?\d{3}-\d{4}(?!\d)"
+    r"|(?=[1-9])(?<![\w.+/-])(?:1[.-])?[2-9]\d\d[.-][2-9]\d\d[.-]\d{4}(?![\w/-]|\.\d)",
     "name": rf"{_TITLED}(?: {_NAME}){{0,2}}",
     "email": r"(?=[\w.+-])(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+){0,8}\.\p{L}{2,}",
 }
 PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
 #: What every text with a mention has: one of these characters or a name.
-HINT = f"[0-9@=:]|{_TITLED}"
-_LEAD = rf"^(?:(?:token|password|passwd|secret|api_?key)\s?[=:]\s?[\"']?|(?:{_TITLE})\.? )"
+HINT = f"[0-9@=:]|AKIA|{_TITLED}"
+_LEAD = rf"^(?:{_SECRET}[\"']?|(?:{_TITLE})\.? )"
 _LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -88,7 +92,7 @@ def _values(rest: Column, kind: Column, lead: Column) -> Column:
         ),
     )
     value = (
-        F.when(kind.isin("card", "phone"), F.regexp_replace(rest, r"[^0-9+]", ""))
+        F.when(kind.isin("card", "phone", "ssn"), F.regexp_replace(rest, r"[^0-9+]", ""))
         .when(kind == "email", F.lower(rest))
         .otherwise(rest)
     )
@@ -200,7 +204,7 @@ def _drawn(values: DataFrame, key: str) -> DataFrame:
         .when(kind == "card", _card(value, h))
         .when(kind == "phone", F.concat(value.substr(F.lit(1), kept), _like(value.substr(kept + 1, F.length(value)), h)))
         .when(kind == "key", F.concat(F.lit("AKIA"), _like(value.substr(5, 99), h)))
-        .when(kind == "secret", _like(value, h))
+        .when(kind.isin("secret", "ssn"), _like(value, h))
         .otherwise(_name(kind, h, attempt))
     )
     return hashed.select("kind", "value", "attempt", surrogate.alias("surrogate"))
@@ -243,7 +247,7 @@ def _rendered(mention: Column, surrogate: Column) -> Column:
     loud = kind.isin("email", "name") & (rest == F.upper(rest))
     return F.concat(
         mention["lead"],
-        F.when(kind.isin("card", "phone"), filled).when(loud, F.upper(surrogate)).otherwise(surrogate),
+        F.when(kind.isin("card", "phone", "ssn"), filled).when(loud, F.upper(surrogate)).otherwise(surrogate),
         mention["tail"],
     )
 
