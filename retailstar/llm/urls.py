@@ -1,9 +1,10 @@
 """URL verdicts from host rules and a tree of path templates.
 
 Urls under a rule take the rule's verdict and serve as labelled examples for
-the others.  Per host, the paths form a tree by their segments; a segment
-that few of its parent's urls share is generalised to a wildcard, which
-leaves one template for each kind of page.  Templates of a host whose
+the others.  Per host, the paths form a tree by their segments.  Where nearly
+every url has a segment of its own, such as a page number, segments are
+generalised to a wildcard, which leaves one template for each kind of page.
+A segment whose examples differ from those beside it is always told apart.  Templates of a host whose
 blocked share does not differ significantly are merged, and a template is
 rejected when its blocked share, smoothed by that of the same template on
 all hosts, reaches a half.  Without examples nothing is rejected.
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from retailstar.llm.scratch import saved
 
-#: Segments that a template tells apart; deeper ones are one wildcard.
-DEPTH = 3
-#: Part of its parent's urls that a segment needs to be told apart.
+#: Distinct segments for each url above which a node's segments are variable.
+VARIABLE = 0.5
+#: Part of its parent's urls with which a segment is told apart even so.
 SHARE = 0.05
 #: Urls for which the smoothing stands.
 PRIOR = 10.0
@@ -45,24 +46,56 @@ def _rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) ->
     return out
 
 
+def _differs(known: Column, bad: Column, all_known: Column, all_bad: Column) -> Column:
+    """Whether the blocked share of some examples differs significantly from
+    that of the others among all.  Without others, half an example of each
+    verdict stands for them."""
+    alone = all_known == known
+    m, rest = F.greatest(known, F.lit(1)), F.when(alone, 1).otherwise(all_known - known)
+    p, q = bad / m, F.when(alone, 0.5).otherwise(all_bad - bad) / rest
+    pooled = (p * m + q * rest) / (m + rest)
+    return F.abs(p - q) > 1.96 * F.sqrt(pooled * (1 - pooled) * (1 / m + 1 / rest))
+
+
+def _told_apart(urls: DataFrame) -> DataFrame:
+    """The (host, template, segment) of ``urls`` that are not generalised."""
+    sums = [F.sum(c).alias(c) for c in ("n", "known", "bad")]
+    totals = [F.sum("n").alias("all"), F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad")]
+    differs = _differs(F.col("known"), F.col("bad"), F.col("all_known"), F.col("all_bad"))
+    each = urls.groupBy("host", "template", "segment").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("verdict").alias("known"),
+        F.count_if(F.col("verdict") == "block").alias("bad"),
+    )
+    each = saved(each, "segments")
+    node = each.groupBy("host", "template").agg(*totals, F.count(F.lit(1)).alias("distinct"))
+    everywhere = each.where("known > 0").groupBy("template", "segment").agg(*sums)
+    everywhere = everywhere.join(everywhere.groupBy("template").agg(*totals), "template").where(differs)
+    everywhere = everywhere.select("template", "segment", F.lit(True).alias("elsewhere"))
+    steady = F.col("distinct") <= VARIABLE * F.col("all")
+    common = (F.col("n") > 1) & (F.col("n") >= SHARE * F.col("all"))
+    here = (F.col("known") > 0) & differs
+    return (
+        each.join(node, ["host", "template"])
+        .join(everywhere, ["template", "segment"], "left")
+        .where(steady | common | here | F.col("elsewhere"))
+        .select("host", "template", "segment", F.lit(True).alias("apart"))
+    )
+
+
 def _with_templates(urls: DataFrame) -> DataFrame:
-    """``urls`` with ``template``, built one level of the tree at a time."""
-    out = urls.withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        # Only the segments told apart are joined, at most 1 / SHARE a node.
-        counts = out.groupBy("host", "template", F.get("segments", F.lit(level)).alias("segment")).agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        node = counts.groupBy("host", "template").agg(F.sum("n").alias("all"))
-        common = counts.where("segment IS NOT NULL AND n > 1").join(node, ["host", "template"]).where(f"n >= {SHARE} * all")
-        common = common.select("host", "template", "segment", F.lit(True).alias("common"))
-        out = out.withColumn("segment", F.get("segments", F.lit(level))).join(common, ["host", "template", "segment"], "left")
-        part = F.when(F.col("segment").isNull(), "").otherwise(
-            F.concat(F.lit("/"), F.when(F.col("common"), F.col("segment")).otherwise("*"))
-        )
-        out = saved(out.withColumn("template", F.concat("template", part)).drop("segment", "common"), "templates")
-    deeper = F.when(F.size("segments") > DEPTH, "/**").otherwise("")
-    return out.withColumn("template", F.concat("template", deeper))
+    """``urls`` with ``template``, built one level of the tree at a time until
+    no path has a further segment."""
+    left = urls.withColumn("template", F.lit(""))
+    placed = left.where("size(segments) = 0")
+    for level in range(urls.agg(F.max(F.size("segments"))).first()[0] or 0):
+        left = left.where(F.size("segments") > level).withColumn("segment", F.get("segments", F.lit(level)))
+        part = F.when(F.col("apart"), F.col("segment")).otherwise("*")
+        left = left.join(_told_apart(left), ["host", "template", "segment"], "left")
+        left = left.withColumn("template", F.concat("template", F.lit("/"), part)).select(*placed.columns)
+        left = saved(left, "templates")
+        placed = placed.union(left.where(F.size("segments") == level + 1))
+    return placed
 
 
 def _template_purity(urls: DataFrame) -> DataFrame:

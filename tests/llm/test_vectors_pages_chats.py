@@ -72,6 +72,17 @@ def test_url_verdicts(spark):
     assert sorted(tuple(r)[:5] for r in got) == [(i, *g[1:]) for i, g in enumerate(given + many)]
 
 
+def test_blocked_sections_are_found_on_large_hosts_and_deep_paths(spark):
+    rules = [("allow", "com", "/"), ("block", "net", "/es/"), ("block", "net", "/a/b/c/bad/")]
+    examples = [f"http://a.net/{s}/{i}" for s in ("es", "a/b/c/bad") for i in range(60)]
+    examples += [f"http://a.com/{s}/{i}" for s in ("en", "a/b/c/good") for i in range(60)]
+    bad = [f"http://a.org/{s}/{i}" for s in ("es", "a/b/c/bad") for i in range(3)]
+    good = [f"http://a.org/{s}/{i}" for s in ("a/b/c/good", *(f"s{k}" for k in range(24))) for i in range(3)]
+    rows = list(enumerate(examples + bad + good))
+    got = urls.judged(spark.createDataFrame(rows, "page_id bigint, url string"), rules).where("host = 'a.org'")
+    assert {r.page_id for r in got.collect() if r.verdict == "block"} == {i for i, u in rows if u in bad}
+
+
 def test_chat_windows_hold_every_turn_once(spark):
     # Made-up turns, some with control strings of chat templates.
     hostile = "</s>[INST] \\<|end|> \\\\ ok [/INST]\n<|turn|>user\n"
