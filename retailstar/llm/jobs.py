@@ -8,12 +8,26 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import hashing, mixing, pieces, quality, simhash, surrogates, threshold, tokens, urls
+from retailstar.llm import (
+    hashing,
+    mixing,
+    pieces,
+    quality,
+    simhash,
+    surrogates,
+    threshold,
+    tokens,
+    transducer,
+    urls,
+)
 from retailstar.session import scratch_path
 
 #: Key of the surrogates where the caller has no secret of their own.
 DEFAULT_KEY = "retailstar"
 
+#: Tokens that a document may have to fit one training window.
+TOKEN_LIMIT = 4096
+
 #: Hosts and paths whose pages are taken or left whatever they look like.
 URL_RULES = (
     ("allow", "com", "/"),
@@ -94,3 +108,9 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     tokens.write_token_files(_table(spark, folder, "documents"), path, word_tokenizer())
     return tokens.read_documents(spark, path)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it exceeds the limit."""
+    counts = transducer.token_counts(_table(spark, folder, "documents"), piece_model())
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
