@@ -204,8 +204,8 @@ def _long_counts(docs: DataFrame, model: Broadcast, chunk: int) -> DataFrame:
     """The counts of texts that are cut into chunks."""
     text = F.concat(F.lit(" "), "text")
     starts = F.sequence(F.lit(1), F.length(text), F.lit(chunk))
-    chunks = docs.select(
-        F.monotonically_increasing_id().alias("row"),
+    chunks = docs.withColumn("row", F.monotonically_increasing_id()).select(
+        "row",
         "doc_id",
         "n_bytes",
         F.posexplode(F.transform(starts, lambda i: text.substr(i, F.lit(chunk)))).alias("nth", "chunk"),
