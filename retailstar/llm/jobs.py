@@ -19,6 +19,7 @@ from retailstar.llm import (
     tokens,
     transducer,
     urls,
+    whitening,
 )
 from retailstar.session import scratch_path
 
@@ -114,3 +115,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it exceeds the limit."""
     counts = transducer.token_counts(_table(spark, folder, "documents"), piece_model())
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors in fixed point, whitened along their first components."""
+    return whitening.whitened(whitening.fixed_point(_table(spark, folder, "embeddings")))
