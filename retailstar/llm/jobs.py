@@ -75,7 +75,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     each copy goes."""
     drawn = mixing.with_draws(_table(spark, folder, "documents"))
     taken = (F.size("shards") * F.col("size")).alias("taken")
-    return drawn.select("doc_id", "source", "size", "source_size", "target", taken, "shards")
+    return drawn.select("doc_id", "size", "source_size", "target", taken, "source", "shards")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from retailstar.llm.scratch import saved
 
-#: Blocks of each source, and the documents from which a source's last words
-#: are chosen, at least; more if those can't fill the gap.
-BLOCKS, LAST_DOCUMENTS = 256, 128
+#: Blocks of each source, at least, and the words of all documents for which
+#: there is one more.
+BLOCKS, BLOCK_WORDS = 256, 1 << 21
+#: Documents from which a source's last words are chosen, at least; more if
+#: those can't fill the gap.
+LAST_DOCUMENTS = 128
 #: How often a document may be drawn.
 MAX_COPIES = 3
-#: Levels of the splitting tree: there are 2 to this power output shards.
-LEVELS = 5
+#: Output shards, at least, and the words of one, about.
+SHARDS, SHARD_WORDS = 32, 1 << 24
 _FILLS = 5
 _KEY, _BUCKET = "_mix_key", "_mix_block"
 
@@ -56,6 +59,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
     return open_.withColumn("target", F.least("limit", share)).drop("w", "level", "limit", "common")
 
 
+def shards_for(words: int) -> int:
+    """Output shards of a mix of ``words``: a power of two in proportion."""
+    return max(SHARDS, 1 << max(0, (words - 1) // SHARD_WORDS).bit_length())
+
+
 def _drawn_blocks(sized: DataFrame, seed: int) -> DataFrame:
     """Per (source, block): how often it is drawn whole, ``times``, and
     whether it is one of those that give single documents, ``last``, with the
@@ -146,25 +154,23 @@ def _split(units: DataFrame, levels: int, seed: int) -> DataFrame:
         mixed = node.orderBy(F.xxhash64(F.lit(seed + level), "source", _BUCKET, "copy"), "source", _BUCKET, "copy")
         right = (F.row_number().over(mixed) > F.count(F.lit(1)).over(node) / 2).cast("int")
         out = out.withColumn("right", right).withColumn("shard", F.col("shard") * 2 + F.col("right")).drop("right")
+        if level % 6 == 5:  # keeps the plan of a deep tree short
+            out = saved(out, "split-blocks")
     return out
 
 
-def with_draws(docs: DataFrame, levels: int = LEVELS, seed: int = 0) -> DataFrame:
-    """``docs`` (``source``, ``text`` and any more columns) with ``size`` in
-    words, the source's ``source_size`` and ``target``, and ``shards``: the
-    output shard of each time the document is drawn, at most three.
-
-    A NULL or empty text has size 0 and draws nothing away from the target.
-    NULL is a source of its own.  Repeated rows are drawn alike.  The same
-    rows and ``seed`` give the same draws.  An empty table gives an empty
-    result.  New columns replace those of the same name.
-    """
+def _draws(docs: DataFrame, shards: int | None, seed: int) -> tuple[DataFrame, int]:
+    """:func:`with_draws` and the number of output shards."""
     new = ("size", "source_size", "target", "shards")
     kept = [c for c in docs.columns if c not in new]
     ident = [c for c in ("doc_id", "text") if c in docs.columns]
     keyed = docs.select(*kept, F.xxhash64(F.lit(seed), *ident).alias(_KEY))
-    keyed = keyed.withColumn("size", word_count(F.col("text"))).withColumn(_BUCKET, F.pmod(_KEY, F.lit(BLOCKS)).cast("int"))
-    sized = saved(keyed.select("source", "size", _KEY, _BUCKET), "sizes")
+    keyed = keyed.withColumn("size", word_count(F.col("text")))
+    sized = saved(keyed.select("source", "size", _KEY), "sizes")
+    words = sized.agg(F.sum("size")).first()[0] or 0
+    levels = ((shards or shards_for(words)) - 1).bit_length()
+    bucket = F.pmod(_KEY, F.lit(BLOCKS + words // BLOCK_WORDS)).cast("int")
+    keyed, sized = keyed.withColumn(_BUCKET, bucket), sized.withColumn(_BUCKET, bucket)
     blocks = saved(_drawn_blocks(sized, seed), "drawn-blocks")
 
     # The single documents of a last block go down the tree as one unit.
@@ -184,16 +190,31 @@ def with_draws(docs: DataFrame, levels: int = LEVELS, seed: int = 0) -> DataFram
     single = p["last"] & F.coalesce(fits, F.lit(False))
     times = p["times"] + F.coalesce(single, F.lit(False)).cast("int")
     shards = F.coalesce(F.slice(F.transform(p["sent"], lambda x: x["shard"]), F.lit(1), times), F.array().cast("array<int>"))
-    return keyed.join(plan, F.col("source").eqNullSafe(p["source"]) & (F.col(_BUCKET) == p[_BUCKET])).select(
+    drawn = keyed.join(plan, F.col("source").eqNullSafe(p["source"]) & (F.col(_BUCKET) == p[_BUCKET])).select(
         *kept, "size", p["source_size"].alias("source_size"), p["target"].alias("target"), shards.alias("shards")
     )
+    return drawn, 2**levels
+
 
+def with_draws(docs: DataFrame, shards: int | None = None, seed: int = 0) -> DataFrame:
+    """``docs`` (``source``, ``text`` and any more columns) with ``size`` in
+    words, the source's ``source_size`` and ``target``, and ``shards``: the
+    output shard of each time the document is drawn, at most three.  There
+    are ``shards`` of them, a power of two that grows with the words unless
+    it is given.
 
-def mixed(docs: DataFrame, levels: int = LEVELS, seed: int = 0) -> DataFrame:
+    A NULL or empty text has size 0 and draws nothing away from the target.
+    NULL is a source of its own.  Repeated rows are drawn alike.  The same
+    rows and ``seed`` give the same draws.  An empty table gives an empty
+    result.  New columns replace those of the same name.
+    """
+    return _draws(docs, shards, seed)[0]
+
+
+def mixed(docs: DataFrame, shards: int | None = None, seed: int = 0) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row for each time that a
-    document is drawn, gathered by output shard and shuffled within it."""
-    drawn = with_draws(docs, levels, seed).withColumn("_shard", F.explode("shards"))
-    lot = F.xxhash64(F.lit(seed), "_shard", "doc_id")
-    return (
-        drawn.repartition(2**levels, "_shard").sortWithinPartitions("_shard", lot).select(*docs.columns)
-    )
+    document is drawn, every output shard shuffled in a partition of its own."""
+    drawn, n = _draws(docs.select(F.struct("*").alias("_row"), "doc_id", "source", "text"), shards, seed)
+    copies = drawn.select("_row", F.explode("shards").alias("_shard"))
+    lot = F.xxhash64(F.lit(seed), "_shard", "_row.doc_id")
+    return copies.repartitionById(n, "_shard").sortWithinPartitions(lot).select("_row.*")

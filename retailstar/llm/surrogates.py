@@ -7,7 +7,9 @@ a keyed hash of what is mentioned, so that the same person or number gets
 the same surrogate in all documents and nobody without the key can undo it.
 All distinct values are drawn in one table, where two values never share a
 surrogate and no surrogate is itself a value of the corpus; what collides is
-drawn again.
+drawn again.  Where the corpus holds a good part of all numbers of one form,
+there are not enough others: such numbers trade places by a keyed permutation.
+A name that a title gives away is replaced in the whole text.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from retailstar.llm.scratch import saved
 
 #: Forms of address that announce a name, with the gender they tell.
 TITLES = {
-    "f": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Señora", "Sra", "Doña", "госпожа", "г-жа", "κυρία"),
-    "m": ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Don", "господин", "г-н", "κύριος"),
+    "f": ("Mrs", "MRS", "Ms", "Miss", "Frau", "Mme", "Madame", "Señora", "Sra", "Doña", "госпожа", "г-жа", "κυρία"),
+    "m": ("Mr", "MR", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин", "г-н", "κύριος"),
     "": ("Dr", "Prof"),
 }
 #: Syllables that surrogate names are built of, and the endings of given
@@ -44,7 +46,7 @@ KINDS = {
     "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"\d(?<!\d\d)(?:\d{12,18}|\d{3}(?:(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|[ -]\d{6}[ -]\d{4,5}))(?!\d)",
     "ssn": r"(?=\d)(?<![\w.-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])",
-    "phone": r"\+(?<![\w+]\+)\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+    "phone": r"\+(?<![\w+]\+)(?=(?:[ .()-]{0,2}\d){8,15}(?!\d))\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
     r"|\((?<!\w\()\d{3}\) ?\d{3}-\d{4}(?!\d)"
     r"|(?=[1-9])(?<![\w.+/-])(?:1[.-])?[2-9]\d\d[.-][2-9]\d\d[.-]\d{4}(?![\w/-]|\.\d)",
     "name": rf"{_TITLED}(?: {_NAME}){{0,2}}",
@@ -54,6 +56,9 @@ PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
 #: What every text with a mention has: one of these characters or a name.
 HINT = f"[0-9@=:]|AKIA|{_TITLED}"
 _LEAD = rf"^(?:{_SECRET}[\"']?|(?:{_TITLE})\.? )"
+#: Part of all numbers of a form from which on they trade places, and rounds
+#: of drawing after which something must be wrong.
+CROWDED, ROUNDS = 0.1, 50
 _LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -197,7 +202,7 @@ def _drawn(values: DataFrame, key: str) -> DataFrame:
     octets = F.concat_ws(
         ".", *[(_byte(h, F.lit(i)) % n + low).cast("string") for i, (n, low) in enumerate(((223, 1), (256, 0), (256, 0), (254, 1)))]
     )
-    kept = F.when(value.startswith("+"), 2).otherwise(1)
+    kept = _kept(kind, value)
     surrogate = (
         F.when(kind == "email", F.concat(_like(local, h), F.lit("@"), _like(domain, d), F.lit(".example")))
         .when(kind == "ip", octets)
@@ -210,25 +215,87 @@ def _drawn(values: DataFrame, key: str) -> DataFrame:
     return hashed.select("kind", "value", "attempt", surrogate.alias("surrogate"))
 
 
+def _shuffled(left: Column, right: Column, sizes: tuple[Column, Column], key: Column) -> tuple[Column, Column]:
+    """A keyed permutation of the pairs below ``sizes``: each half is moved
+    by a hash of the other, in turn (a Feistel network)."""
+    for i in range(4):
+        moved = F.conv(F.sha2(F.concat_ws("\n", key, F.lit(i), right.cast("string")), 256).substr(1, 14), 16, 10)
+        left, right = right, (left + moved.cast("bigint")) % sizes[0]
+        sizes = sizes[::-1]
+    return left, right
+
+
+def _traded(kind: Column, value: Column, key: str) -> Column:
+    """Another number of the same form for a value of few possible ones: an
+    address, or digits behind what :func:`_kept` keeps."""
+    secret = F.concat_ws("\n", F.lit(key), kind, _form(kind, value))
+    octets = F.transform(F.split(value, r"\."), lambda o: F.try_to_number(o, F.lit("999")).cast("bigint"))
+    half = F.lit(1 << 16)
+    a, b = _shuffled(F.get(octets, F.lit(0)) * 256 + F.get(octets, F.lit(1)), F.get(octets, F.lit(2)) * 256 + F.get(octets, F.lit(3)), (half, half), secret)
+    address = F.concat_ws(".", *[F.floor(x).cast("string") for x in (a / 256, a % 256, b / 256, b % 256)])
+
+    kept = _kept(kind, value)
+    digits = value.substr(kept + 1, F.length(value))
+    n = F.length(digits)
+    m = F.floor(n / 2).cast("int")
+    sizes = tuple(F.pow(F.lit(10.0), x).cast("bigint") for x in (m, n - m))
+    parts = (digits.substr(F.lit(1), m), digits.substr(m + 1, n))
+    a, b = _shuffled(*[F.coalesce(p.try_cast("bigint"), F.lit(0)) for p in parts], sizes, secret)
+    number = F.concat(value.substr(F.lit(1), kept), F.lpad(a.cast("string"), m, "0"), F.lpad(b.cast("string"), n - m, "0"))
+    return F.when(kind == "ip", address).otherwise(number)
+
+
+def _kept(kind: Column, value: Column) -> Column:
+    """How many first characters of a number its surrogate keeps."""
+    return F.when(kind != "phone", 0).when(value.startswith("+"), 2).otherwise(1)
+
+
+def _form(kind: Column, value: Column) -> Column:
+    """What all surrogates of a value have in common, NULL unless the kind
+    allows few values: the first characters kept and the number of digits."""
+    few = kind.isin("phone", "ssn") | ((kind == "secret") & value.rlike("^[0-9]{8,18}$"))
+    number = F.concat(value.substr(F.lit(1), _kept(kind, value)), F.lit(" "), F.length(value).cast("string"))
+    return F.when(kind == "ip", "").when(few, number)
+
+
+def _crowded(values: DataFrame) -> DataFrame:
+    """The (kind, form) of which ``values`` hold over a part of all numbers."""
+    form = values.withColumn("form", _form(F.col("kind"), F.col("value"))).where("form IS NOT NULL")
+    free = F.max(F.length("value") - _kept(F.col("kind"), F.col("value")))
+    sized = form.groupBy("kind", "form").agg(F.count(F.lit(1)).alias("n"), free.alias("free"))
+    possible = F.when(F.col("kind") == "ip", 2.0**32).otherwise(F.pow(F.lit(10.0), "free"))
+    return sized.where(F.col("n") > CROWDED * possible).select("kind", "form", F.lit(True).alias("crowded"))
+
+
 def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     """``kind``, ``value`` and ``surrogate`` for the distinct (kind, value) of
     ``values``, such that within a kind no two values share a surrogate and
     no surrogate is one of the values.
 
     Of several values that draw the same surrogate the earliest keeps it;
-    the others draw again, until nothing collides.
+    the others draw again, until nothing collides.  Numbers of which the
+    values hold over a tenth of all of their form trade places instead: then
+    a surrogate may be another's real number, but no two share one.
     """
-    table = saved(_drawn(values.select("kind", "value").distinct().withColumn("attempt", F.lit(0)), key), "surrogates")
-    while True:
+    distinct = saved(values.select("kind", "value").distinct(), "values")
+    crowded = _crowded(distinct).withColumnsRenamed({"kind": "_kind", "form": "_form"})
+    same = (F.col("kind") == F.col("_kind")) & (_form(F.col("kind"), F.col("value")) == F.col("_form"))
+    judged = saved(distinct.join(crowded, same, "left").select("kind", "value", "crowded"), "judged-values")
+    traded = judged.where("crowded").select("kind", "value", _traded(F.col("kind"), F.col("value"), key).alias("surrogate"))
+    free = judged.where("crowded IS NULL").select("kind", "value", F.lit(0).alias("attempt"))
+    table = saved(_drawn(free, key), "surrogates")
+    # Every round leaves at most about a fifth of those that had to draw.
+    for _ in range(ROUNDS):
         keeper = table.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "value")).alias("keeper"))
         real = table.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
         judged = table.join(keeper, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left")
         judged = judged.withColumn("again", F.col("real").isNotNull() | (F.col("keeper.value") != F.col("value")))
         again = judged.where("again").select("kind", "value", (F.col("attempt") + 1).alias("attempt"))
         if again.isEmpty():
-            return table.select("kind", "value", "surrogate")
+            return table.select("kind", "value", "surrogate").union(traded)
         kept = judged.where("NOT again").select("kind", "value", "attempt", "surrogate")
         table = saved(kept.union(_drawn(again, key)), "surrogates")
+    raise RuntimeError(f"surrogates still collide after {ROUNDS} rounds")
 
 
 def _rendered(mention: Column, surrogate: Column) -> Column:
@@ -276,14 +343,27 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     )
     each = each.select("_pii_row", (F.col("i") * 4 + F.col("j")).alias("at"), "v.kind", "v.value")
     drawn = each.join(surrogate_table(each, key), ["kind", "value"])
+    named = F.when(F.col("kind").rlike("^(given|surname) "), F.struct("value", "surrogate"))
     by_row = drawn.groupBy("_pii_row").agg(
-        F.map_from_entries(F.collect_list(F.struct("at", "surrogate"))).alias("_pii_new")
+        F.map_from_entries(F.collect_list(F.struct("at", "surrogate"))).alias("_pii_new"),
+        F.sort_array(F.collect_set(named)).alias("_pii_names"),
     )
 
+    def renamed(part: Column) -> Column:
+        """``part`` of a text with the names known from elsewhere in it replaced."""
+
+        def word(w: Column) -> Column:
+            new = F.get(F.filter("_pii_names", lambda n: n["value"] == F.initcap(w)), F.lit(0))["surrogate"]
+            loud = (F.length(w) > 1) & (w == F.upper(w))
+            return F.when(new.isNull() | ~w.rlike(r"^\p{Lu}"), w).when(loud, F.upper(new)).otherwise(new)
+
+        words = F.split(part, r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})", -1)
+        return F.when(F.size("_pii_names") > 0, F.array_join(F.transform(words, word), "")).otherwise(part)
+
     def replaced(m: Column, i: Column) -> Column:
         words = F.transform(m["values"], lambda _, j: F.col("_pii_new")[i * 4 + j])
-        return F.concat(_rendered(m, F.array_join(words, " ")), F.col("_pii_between")[i + 1])
+        return F.concat(_rendered(m, F.array_join(words, " ")), renamed(F.col("_pii_between")[i + 1]))
 
-    new = F.concat(F.col("_pii_between")[0], F.array_join(F.transform("_pii_found", replaced), ""))
+    new = F.concat(renamed(F.col("_pii_between")[0]), F.array_join(F.transform("_pii_found", replaced), ""))
     changed = marked.join(by_row, "_pii_row", "left").withColumn(text, new).select(*docs.columns)
     return docs.where(~found).union(changed)
