@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
 
+from retailstar.llm.scratch import once_a_worker
+
 SPACE = "▁"
 #: Distinct words whose pieces a task remembers, at most.
 REMEMBERED = 150_000
@@ -192,8 +194,10 @@ def with_ids(docs: DataFrame, model: bytes) -> DataFrame:
     """``docs`` with ``ids``, the piece ids of ``text``: NULL for NULL, empty
     for an empty text.  An ``ids`` column of ``docs`` is replaced."""
 
+    made = once_a_worker(docs.sparkSession, lambda: Encoder(Vocabulary.from_model(model)))
+
     def encoder() -> Callable:
-        encode = Encoder(Vocabulary.from_model(model)).encode
+        encode = made().encode
         return lambda part: [None if t is None else encode(t) for t in part.column("text").to_pylist()]
 
     return _with_column(docs, "ids", ArrayType(IntegerType()), encoder)

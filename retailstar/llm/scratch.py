@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.session import scratch_path
 
@@ -16,3 +18,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def once_a_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that returns what ``make`` does, made once in each
+    Python worker.  What it remembers then serves the worker's next tasks."""
+    held = spark.sparkContext.broadcast({})
+
+    def get() -> T:
+        if "made" not in held.value:
+            held.value["made"] = make()
+        return held.value["made"]
+
+    return get

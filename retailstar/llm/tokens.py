@@ -28,6 +28,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from retailstar.llm.scratch import once_a_worker
+
 #: Ends every document.
 END = 2
 SHARD_TOKENS = 1 << 19
@@ -193,9 +195,10 @@ def write_token_files(docs: DataFrame, path: str, definition: str) -> None:
     """
 
     schema = to_arrow_schema(StructType.fromDDL(SHARD_SCHEMA))
+    made = once_a_worker(docs.sparkSession, lambda: WordTokenizer(definition))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = made()
         number = TaskContext.get().partitionId() << 32
         doc_ids, ready, size = [], [], 0
         for batch in batches:
