@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.operators import checks
-from retailstar.plans import assortment
+from retailstar.plans import activity, assortment
 from retailstar.plans import customers as cu
 from retailstar.plans import generate as ge
 from retailstar.plans import products as pr
@@ -67,6 +67,11 @@ def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return rv.daily_revenue(_feeds(spark, source_dir).sales)
 
 
+def unusual_sales_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose revenue is far from what their month and weekday suggest."""
+    return rv.unusual_sales_days(_feeds(spark, source_dir).sales)
+
+
 def revenue_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and lines per ISO weekday, with calendar names and the weekend flag."""
     return rv.revenue_by_weekday(_feeds(spark, source_dir).sales)
@@ -320,6 +325,19 @@ def buyer_movements_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return cu.buyer_movements_by_month(_feeds(spark, source_dir).sales)
 
 
+def rolling_active_customers(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Exact distinct buyers of the last 7, 30, 90 and 365 days, from daily
+    bitmaps stored at ``path``."""
+    stored = path or scratch_path(spark, "daily-buyers")
+    activity.daily_buyers(_feeds(spark, source_dir).sales).write.parquet(stored)
+    return activity.rolling_active_customers(spark.read.parquet(stored))
+
+
+def buyer_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long customers keep buying after their first purchase."""
+    return activity.buyer_survival(_feeds(spark, source_dir).sales)
+
+
 # Current dimension versions.
 
 def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,6 +360,11 @@ def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     return assortment.product_abc_classes(f.products, f.sales)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of products that customers often buy on the same day."""
+    return assortment.products_bought_together(_feeds(spark, source_dir).sales)
+
+
 def product_price_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each product sold and earned under each price and cost."""
     f = _feeds(spark, source_dir)

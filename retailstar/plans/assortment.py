@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.money import line_cents, money_from_cents, price_cents
 from retailstar.operators.ranking import with_position
+from retailstar.session import scratch_path
 
 # Ranks summed up together before the running total goes over the blocks.
 _BLOCK = 100_000
@@ -107,3 +111,32 @@ def product_price_periods(products: DataFrame, sales: DataFrame) -> DataFrame:
         money_from_cents("cents").alias("revenue"),
         money_from_cents(F.col("cents") - F.col("units") * price_cents(F.col("p.unit_cost"))).alias("profit"),
     )
+
+
+# The walk-in account stands for many buyers, who have no baskets together.
+GUEST = 1
+
+
+def products_bought_together(sales: DataFrame, least_baskets: int = 2, least_share: float = 0.0001) -> DataFrame:
+    """The sets of two or more products that customers often buy on one day.
+
+    A basket is what one customer bought on one date.  A set counts if it is
+    part of ``least_baskets`` baskets and of ``least_share`` of all.  Sets are
+    grown from frequent ones on machines that each hold the baskets of some
+    products (FP-growth), so pairs of products are never all written out.
+    """
+    bought = sales.where((F.col("quantity") > 0) & (F.col("customer_id") != GUEST) & F.col("product_id").isNotNull())
+    path = scratch_path(sales.sparkSession, "baskets")
+    bought.groupBy("customer_id", "date").agg(F.collect_set("product_id").alias("items")).select("items").write.parquet(path)
+    baskets = sales.sparkSession.read.schema("items array<bigint>").parquet(path)
+    n = baskets.count()
+    least = max(least_baskets, math.ceil(least_share * n))
+    # The half keeps the product with n from rounding up to the next count.
+    found = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(n, 1))).fit(baskets).freqItemsets
+    sets = found.where(F.size("items") > 1).select(F.sort_array("items").alias("products"), F.col("freq").alias("n_baskets"))
+    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product"), F.col("freq").alias("own"))
+    each = sets.select("*", F.explode("products").alias("product")).join(single, "product")
+    support = F.col("n_baskets") / F.lit(float(max(n, 1)))
+    return each.groupBy("products", "n_baskets").agg(F.product(F.col("own") / F.lit(float(max(n, 1)))).alias("chance")).select(
+        "products", "n_baskets", support.alias("support"), (support / F.col("chance")).alias("lift")
+    )

@@ -40,7 +40,12 @@ def judged_sales(
     out, nulls, orphans = sales, [], []
     for kind, dimension in (("customer", customers), ("product", products), ("store", stores)):
         key, known = f"{kind}_id", f"__known_{kind}"
-        keys = dimension.select(key).where(F.col(key).isNotNull()).distinct().withColumn(known, F.lit(True))
+        keys = dimension.select(key).where(F.col(key).isNotNull()).distinct()
+        # Written first: only a join with a plain table can split the sales
+        # of one busy key, such as the guest account, over several tasks.
+        path = scratch_path(sales.sparkSession, f"known-{kind}")
+        keys.write.parquet(path)
+        keys = sales.sparkSession.read.schema(keys.schema).parquet(path).withColumn(known, F.lit(True))
         out = out.join(keys, key, "left")
         nulls.append(F.when(F.col(key).isNull(), f"null_{kind}"))
         orphans.append(F.when(F.col(key).isNotNull() & F.col(known).isNull(), f"orphan_{kind}"))

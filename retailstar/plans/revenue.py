@@ -239,3 +239,41 @@ def promotion_summary_by_month(sales: DataFrame) -> DataFrame:
         )
         .orderBy("sale_month", "promoted")
     )
+
+
+def unusual_sales_days(sales: DataFrame, least_days: int = 16, limit: float = 3.5) -> DataFrame:
+    """Every day's revenue against what its month and weekday suggest.
+
+    Expected is the month's median day times the weekday's median level, and
+    the score is how many robust standard deviations a day is off, so that
+    the unusual days themselves hardly move the measure.  Months with sales
+    on fewer than ``least_days`` days are left out.  Days without sales
+    between a month's first and last count as revenue 0.
+    """
+    daily = sales.groupBy(F.col("date").alias("sale_date")).agg(_revenue_cents())
+    # From here on there is one row a day.
+    months = daily.groupBy(month_start("sale_date").alias("month")).agg(
+        F.min("sale_date").alias("first"), F.max("sale_date").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    every = months.where(F.col("n") >= least_days).select("month", F.explode(F.sequence("first", "last")).alias("sale_date"))
+    days = every.join(daily, "sale_date", "left").na.fill(0, ["cents"])
+    days = days.withColumn("revenue", F.col("cents") / 100)
+
+    def over(value: str, frame: DataFrame, *keys: str) -> DataFrame:
+        return frame.groupBy(*keys).agg(F.median(value).alias(f"median_{value}"))
+
+    levels = days.join(over("revenue", days, "month"), "month").withColumns({
+        "level": F.try_divide("revenue", "median_revenue"), "weekday": F.weekday("sale_date"),
+    })
+    expected = levels.join(over("level", levels, "weekday"), "weekday")
+    expected = expected.withColumn("expected", F.col("median_revenue") * F.col("median_level"))
+    off = expected.withColumn("deviation", F.try_divide("revenue", "expected") - 1).withColumn("off", F.abs("deviation"))
+    scored = off.crossJoin(over("off", off))  # with a single row
+    score = F.try_divide(F.col("deviation"), 1.4826 * F.col("median_off"))
+    return scored.select(
+        "sale_date",
+        money_from_cents("cents").alias("revenue"),
+        F.col("expected").alias("expected_revenue"),
+        score.alias("score"),
+        F.coalesce(F.abs(score) > limit, F.lit(False)).alias("is_unusual"),
+    ).orderBy("sale_date")

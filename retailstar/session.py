@@ -61,6 +61,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, whatever store it is, and the path
+    as that file system takes it."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def warehouse_path(spark: SparkSession, *parts: str) -> str:
     """A path below the session's warehouse folder (``spark.sql.warehouse.dir``)."""
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -2,6 +2,11 @@
 adaptive skew splitting, so a hot key (the walk-in guest) is spread over
 several tasks instead of one."""
 
+import re
+
+import pytest
+
+from retailstar.plans import quarantine
 from retailstar.plans import warehouse as wh
 from retailstar.sources.feeds import Feeds
 
@@ -12,29 +17,43 @@ SKEW_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
 }
 
 
-def test_hot_customer_partition_is_split(spark, odd_dir):
+@pytest.fixture()
+def skewed(spark):
+    """Settings under which nothing is broadcast and small skew counts."""
     old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
     for k, v in SKEW_CONF.items():
         spark.conf.set(k, v)
-    try:
-        f = Feeds(spark, odd_dir)
-        df = wh.denormalized_sales(f.sales, f.customers, f.stores, f.products)
-        rows = df.collect()
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "isFinalPlan=true" in plan
-        assert "SortMergeJoin(skew=true)" in plan, plan
-        assert len(rows) == f.sales.join(f.customers.select("customer_id"), "customer_id", "left").join(
-            f.stores.select("store_id"), "store_id", "left").join(
-            f.products.select("product_id"), "product_id", "left").count()
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_hot_customer_partition_is_split(spark, odd_dir, skewed):
+    f = Feeds(spark, odd_dir)
+    df = wh.denormalized_sales(f.sales, f.customers, f.stores, f.products)
+    rows = df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    assert "SortMergeJoin(skew=true)" in plan, plan
+    assert len(rows) == f.sales.join(f.customers.select("customer_id"), "customer_id", "left").join(
+        f.stores.select("store_id"), "store_id", "left").join(
+        f.products.select("product_id"), "product_id", "left").count()
+
+
+def test_quarantine_splits_hot_keys_too(spark, odd_dir, skewed):
+    f = Feeds(spark, odd_dir)
+    # Dealt out, as the feed here is one split and Spark divides a partition by splits.
+    df = quarantine.quarantined_sales(f.sales.repartition(8), f.customers, f.stores, f.products)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search(r"SortMergeJoin\(skew=true\) \[customer_id", final), final
 
 
 def test_small_dimensions_are_broadcast_without_a_job(spark, odd_dir):
