@@ -176,3 +176,20 @@ def test_load_survives_a_new_session_and_a_leftover_folder(spark, odd_dir):
     assert spark.table("restarted").count() == 5
     replace_table(spark.range(2).toDF("m"), "`default`.`restarted`")
     assert spark.table("restarted").columns == ["m"]
+
+
+def test_many_loads_leave_few_copies_and_never_drop_the_table(spark):
+    from retailstar.session import warehouse_path
+    from retailstar.sources.sinks import KEPT_COPIES, replace_table
+
+    replace_table(spark.range(3), "`default`.`often`")
+    reader = spark.table("often")
+    created = spark.sql("DESCRIBE TABLE EXTENDED often").where("col_name = 'Created Time'").first()
+    for n in range(4, 10):
+        replace_table(spark.range(n), "`default`.`often`")
+        assert spark.table("often").count() == n
+        if n == 4:
+            assert reader.count() == 3  # an earlier reader still has its copy
+    assert spark.sql("DESCRIBE TABLE EXTENDED often").where("col_name = 'Created Time'").first() == created
+    folder = warehouse_path(spark, "tables", "default.often").removeprefix("file:")
+    assert len(os.listdir(folder)) == KEPT_COPIES
