@@ -7,8 +7,12 @@ storage to freeze range-partitioned data before global numbering.
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import uuid
 
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  AQE coalesces small shuffle
@@ -55,10 +59,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# Scratch folders of this process, each with the storage settings to reach it.
+_scratch: list[tuple[str, object]] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder below the shared checkpoint folder."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    """A fresh, unique folder below the shared checkpoint folder.
+
+    What is written there is deleted when this process ends.
+    """
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _scratch.append((path, spark.sparkContext._jsc.hadoopConfiguration()))
+    return path
+
+
+@atexit.register
+def _delete_scratch() -> None:
+    jvm = SparkContext._jvm
+    for path, settings in _scratch if jvm else []:
+        # Where the JVM has ended before Python, the folders stay.
+        with contextlib.suppress(OSError, Py4JError):
+            where = jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(settings).delete(where, True)
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -69,6 +91,16 @@ def hadoop_path(spark: SparkSession, path: str):
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
+def latest_complete(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """The highest number among the folders in ``path`` (0 without any), and
+    the folder with the highest number whose write has ended, or None."""
+    files, folder = hadoop_path(spark, path)
+    names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+    numbers = sorted((n for n in names if n.isdigit()), key=int, reverse=True)
+    done = (f"{path}/{n}" for n in numbers if files.exists(hadoop_path(spark, f"{path}/{n}/_SUCCESS")[1]))
+    return int(numbers[0]) if numbers else 0, next(done, None)
+
+
 def warehouse_path(spark: SparkSession, *parts: str) -> str:
     """A path below the session's warehouse folder (``spark.sql.warehouse.dir``)."""
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

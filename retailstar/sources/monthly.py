@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from retailstar.functions.dates import month_start
 from retailstar.functions.money import line_total
 from retailstar.operators.versions import latest_versions
-from retailstar.session import hadoop_path, scratch_path
+from retailstar.session import hadoop_path, latest_complete, scratch_path
 from retailstar.sources.sinks import write_by_month
 
 COLUMNS = (
@@ -37,15 +37,9 @@ _PRECEDENCE = (
 def _months(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
     """The highest number of a list, complete or not, and each month's folder
     by the latest complete one."""
-    files, folder = hadoop_path(spark, f"{path}/lists")
-    names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
-    numbers = sorted((n for n in names if n.isdigit()), reverse=True)
-    newest = int(numbers[0]) if numbers else 0
-    for number in numbers:
-        if files.exists(hadoop_path(spark, f"{path}/lists/{number}/_SUCCESS")[1]):
-            rows = spark.read.schema("month string, folder string").json(f"{path}/lists/{number}").collect()
-            return newest, {r.month: r.folder for r in rows}
-    return newest, {}
+    newest, latest = latest_complete(spark, f"{path}/lists")
+    rows = spark.read.schema("month string, folder string").json(latest).collect() if latest else []
+    return newest, {r.month: r.folder for r in rows}
 
 
 def _read(spark: SparkSession, path: str, months: dict[str, str]) -> DataFrame:

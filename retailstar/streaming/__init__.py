@@ -12,6 +12,7 @@ or per region and day).
 
 from retailstar.streaming.jobs import (
     arriving_sales,
+    read_result,
     start_daily_region_revenue,
     start_fact_load,
     start_monthly_revenue,
@@ -19,6 +20,7 @@ from retailstar.streaming.jobs import (
 
 __all__ = [
     "arriving_sales",
+    "read_result",
     "start_daily_region_revenue",
     "start_fact_load",
     "start_monthly_revenue",

@@ -10,6 +10,10 @@ from retailstar.functions.dates import month_start
 from retailstar.functions.money import line_cents, money_from_cents
 from retailstar.operators.facts import build_sales_fact
 from retailstar.schema import SALES_SCHEMA
+from retailstar.session import hadoop_path, latest_complete
+
+# Published results that stay, for readers that began before the newest.
+KEPT_RESULTS = 3
 
 
 def arriving_sales(
@@ -55,14 +59,27 @@ def start_fact_load(
 
 
 def _publish(result: str):
+    written: list[str] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The whole aggregate is rewritten each batch; a replayed batch
-        # rewrites the same result, so restarts cannot double-count.
-        batch.write.mode("overwrite").parquet(result)
+        # The whole aggregate is written anew each batch; a replayed batch
+        # writes the same result, so restarts cannot double-count.
+        newest, _ = latest_complete(batch.sparkSession, result)
+        written.append(f"{result}/{newest + 1:012d}")
+        batch.write.parquet(written[-1])
+        while len(written) > KEPT_RESULTS:
+            files, old = hadoop_path(batch.sparkSession, written.pop(0))
+            files.delete(old, True)
 
     return publish
 
 
+def read_result(spark: SparkSession, result: str) -> DataFrame:
+    """The latest complete result that a running aggregate has published to
+    the folder ``result``."""
+    return spark.read.parquet(latest_complete(spark, result)[1] or result)
+
+
 def monthly_revenue_stream(sales_stream: DataFrame) -> DataFrame:
     """Running revenue per sale month of a sales stream."""
     return sales_stream.groupBy(month_start("date").alias("sale_month")).agg(

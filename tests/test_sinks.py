@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import subprocess
+import sys
 from decimal import Decimal as D
 
 import pytest
@@ -193,3 +195,15 @@ def test_many_loads_leave_few_copies_and_never_drop_the_table(spark):
     assert spark.sql("DESCRIBE TABLE EXTENDED often").where("col_name = 'Created Time'").first() == created
     folder = warehouse_path(spark, "tables", "default.often").removeprefix("file:")
     assert len(os.listdir(folder)) == KEPT_COPIES
+
+
+def test_scratch_folders_go_when_the_process_ends(scratch):
+    script = (
+        "from retailstar.session import builder, scratch_path\n"
+        f"s = builder('local[1]', **{{'spark.checkpoint.dir': '{scratch}'}}).getOrCreate()\n"
+        "path = scratch_path(s, 'left-over')\n"
+        "s.range(3).write.parquet(path)\n"
+        "assert s.read.parquet(path).count() == 3\n"
+    )
+    subprocess.run([sys.executable, "-c", script], check=True, timeout=120, capture_output=True)
+    assert not [f for _, folders, _ in os.walk(scratch) for f in folders if f.startswith("left-over")]

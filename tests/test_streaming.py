@@ -31,7 +31,7 @@ def test_monthly_revenue_survives_restarts(spark, scratch):
     for batch in BATCHES:
         _land(spark, landing, batch)
         _run(lambda: sj.start_monthly_revenue(sj.arriving_sales(spark, landing, 1), result, ck, True))
-    assert bag(spark.read.parquet(result).collect()) == bag([
+    assert bag(sj.read_result(spark, result).collect()) == bag([
         (dt.date(2023, 1, 1), D("140.00")), (dt.date(2023, 2, 1), D("30.00"))])
 
 
@@ -42,7 +42,7 @@ def test_daily_region_revenue_survives_restarts(spark, scratch):
         _land(spark, landing, batch)
         _run(lambda: sj.start_daily_region_revenue(
             sj.arriving_sales(spark, landing), stores, result, ck, True))
-    got = bag(spark.read.parquet(result).select("region", "sale_date", "daily_sales").collect())
+    got = bag(sj.read_result(spark, result).select("region", "sale_date", "daily_sales").collect())
     assert got == bag([
         ("North", dt.date(2023, 1, 10), D("20.00")), ("North", dt.date(2023, 1, 31), D("20.00")),
         ("South", dt.date(2023, 1, 21), D("80.00")), ("Central", dt.date(2023, 1, 15), D("20.00")),
@@ -72,5 +72,5 @@ def test_command_line_stream_resumes(spark, scratch):
     assert main(args) == 0
     _land(spark, landing, BATCHES[1])
     assert main(args) == 0
-    assert bag(spark.read.parquet(result).collect()) == bag([
+    assert bag(sj.read_result(spark, result).collect()) == bag([
         (dt.date(2023, 1, 1), D("80.00")), (dt.date(2023, 2, 1), D("30.00"))])
