@@ -36,8 +36,8 @@ def unescaped(text: Column) -> Column:
 
 
 def token_count(text: Column) -> Column:
-    """Words and single punctuation marks."""
-    return F.regexp_count(text, F.lit(r"\w+|[^\w\s]"))
+    """Words of any script and single punctuation marks."""
+    return F.regexp_count(text, F.lit(r"(?U)\w+|[^\w\s]"))
 
 
 def _placed(turns: DataFrame, budget: int, history: int) -> DataFrame:

@@ -101,3 +101,9 @@ def test_chat_windows_hold_every_turn_once(spark):
         sha = [hashlib.sha256(s.encode()).hexdigest() for s in (said, loss)]
         r = got[conv]
         assert (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) == (len(own), sha[0], len(loss), sha[1])
+
+
+def test_tokens_of_any_script_are_counted_as_words(spark):
+    rows = [("Привет мир", 2), ("l'été, déjà!", 5), ("", 0), ("a_b 12", 2)]
+    df = spark.createDataFrame(rows, "text string, n int")
+    assert df.where(chat.token_count(F.col("text")) != F.col("n")).count() == 0
