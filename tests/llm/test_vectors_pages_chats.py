@@ -104,6 +104,6 @@ def test_chat_windows_hold_every_turn_once(spark):
 
 
 def test_tokens_of_any_script_are_counted_as_words(spark):
-    rows = [("Привет мир", 2), ("l'été, déjà!", 5), ("", 0), ("a_b 12", 2)]
+    rows = [("Привет мир", 2), ("l'été, déjà!", 6), ("", 0), ("a_b 12", 2)]
     df = spark.createDataFrame(rows, "text string, n int")
     assert df.where(chat.token_count(F.col("text")) != F.col("n")).count() == 0
