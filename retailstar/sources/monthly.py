@@ -18,7 +18,7 @@ from retailstar.functions.dates import month_start
 from retailstar.functions.money import line_total
 from retailstar.operators.versions import latest_versions
 from retailstar.session import hadoop_path, latest_complete, scratch_path
-from retailstar.sources.sinks import write_by_month
+from retailstar.sources.sinks import write_fact_layout
 
 COLUMNS = (
     "transaction_id", "customer_id", "product_id", "store_id", "sale_date", "quantity",
@@ -91,7 +91,7 @@ def merge_sales(sales: DataFrame, products: DataFrame, path: str) -> list[str]:
     before = _read(spark, path, {m: f for m, f in months.items() if m in changed})
     rows = before.join(news.select("transaction_id"), "transaction_id", "left_anti").select(*COLUMNS)
     fresh = f"months/{uuid.uuid4().hex}"
-    write_by_month(rows.union(news.select(*COLUMNS)), f"{path}/{fresh}")
+    write_fact_layout(rows.union(news.select(*COLUMNS)), f"{path}/{fresh}")
 
     files, folder = hadoop_path(spark, f"{path}/{fresh}")
     written = {s.getPath().getName().removeprefix("sale_month=") for s in files.listStatus(folder) if s.isDirectory()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retailstar.schema import SALES_SCHEMA
 from retailstar.sources import monthly
-from retailstar.sources.sinks import write_by_month
+from retailstar.sources.sinks import write_fact_layout
 from tests import fixtures as fx
 
 
@@ -50,11 +50,11 @@ def test_a_killed_refresh_changes_nothing(spark, scratch, monkeypatch):
     before, batch = _fact(spark, path), _sales(spark, [(1, "2023-01-10", 7, 2), (2, "2023-02-01", 1, 2)])
 
     def killed(rows, folder):
-        write_by_month(rows, folder)
+        write_fact_layout(rows, folder)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
-        m.setattr(monthly, "write_by_month", killed)
+        m.setattr(monthly, "write_fact_layout", killed)
         monthly.merge_sales(batch, products, path)
     assert _fact(spark, path) == before
     os.makedirs(f"{path}/lists/000000000002/_temporary")  # as a killed write of the list leaves it
@@ -69,7 +69,7 @@ def test_reads_of_one_customer_skip_row_groups(spark, scratch):
         "id transaction_id", "(id * 7919) % 25000 * 2 + id % 2 customer_id", "id % 500 product_id", "id % 9 store_id",
         "make_date(2023, 1 + CAST(id % 2 AS INT), 1 + CAST(id % 28 AS INT)) sale_date")
     path = f"{scratch}/layout"
-    write_by_month(rows, path, 8)
+    write_fact_layout(rows, path, 8)
     found = spark.read.parquet(path).where("customer_id = 20003")
     assert found.count() == rows.where("customer_id = 20003").count() > 0
     scanned = found.select("customer_id", F.input_file_name().alias("f"))
