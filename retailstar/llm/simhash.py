@@ -11,7 +11,7 @@ within the radius.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pandas as pd
@@ -184,16 +184,19 @@ def with_components(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFra
 
     ``component_id`` is the smallest id reachable over fingerprints at most
     ``radius`` bits apart, the row's own included.  A NULL, empty or wordless
-    text has fingerprint zero and links like any other.  A row without an id
-    takes the component of its fingerprint, which is NULL if no row with an
-    id reaches it.  Repeated rows come out as often as they went in.
+    text has fingerprint zero and links like any other.  Rows without an id
+    link like the others; their component is NULL if it has no id at all.
+    Repeated rows come out as often as they went in.
     """
     prints = saved(docs.select("doc_id", _fingerprints(words)("text").alias("fp")), "fingerprints")
-    distinct = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("rep")), "distinct-fingerprints")
-    joined = components(close_fingerprints(distinct.where("rep IS NOT NULL"), radius))
-    groups = distinct.join(joined, F.col("rep") == F.col("node"), "left").select(
-        "fp", F.coalesce("component", "rep").alias("component_id")
+    distinct = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
+    # Fingerprints are linked as such, so that those without an id connect too.
+    joined = components(close_fingerprints(distinct.select("fp", F.col("fp").alias("rep")), radius))
+    linked = distinct.join(joined, F.col("fp") == F.col("node"), "left").select(
+        "fp", "least", F.coalesce("component", "fp").alias("component")
     )
+    smallest = linked.groupBy("component").agg(F.min("least").alias("component_id"))
+    groups = linked.join(smallest, "component").select("fp", "component_id")
     return prints.join(groups, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -206,7 +209,10 @@ def one_of_each(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
     Rows without an id can't be told apart and stay.
     """
     found = with_components(docs.select("doc_id", "text"), words, radius)
-    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    kept = docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return kept.withColumn("_nth", nth).where("_nth = 1 OR doc_id IS NULL").select(*docs.columns)
+    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    nth = next(name for i in count() if (name := f"nth{i}") not in docs.columns)
+    # Rows without an id are spread by their text, not gathered in one task.
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    alike = Window.partitionBy("doc_id", spread).orderBy("doc_id")
+    return kept.withColumn(nth, F.row_number().over(alike)).where(f"{nth} = 1 OR doc_id IS NULL").drop(nth)
