@@ -1,6 +1,7 @@
 """Vector searches, url verdicts and chat windows against brute force."""
 
 import hashlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -83,6 +84,66 @@ def test_blocked_sections_are_found_on_large_hosts_and_deep_paths(spark):
     assert {r.page_id for r in got.collect() if r.verdict == "block"} == {i for i, u in rows if u in bad}
 
 
+def test_variable_segments_become_wildcards_at_any_depth(spark):
+    kinds = ("posts", "likes", "photos")
+    users = [f"http://u.org/user/{i}/{k}" for i in range(1000) for k in kinds]
+    about = [f"http://u.org/about/{t}" for t in ("team", "jobs")] * 500
+    deep = "http://trap.org" + "/a/b" * 500
+    rows = list(enumerate([*users, *about, deep]))
+    got = urls.judged(spark.createDataFrame(rows, "page_id bigint, url string"), []).collect()
+    assert len(got) == len(rows) and {r.verdict for r in got} == {"allow"}
+    assert {r.template for r in got if "/user/" in r.path} == {f"/user/*/{k}" for k in kinds}
+    # Each is one url, however often it was fetched, and so no steady segment.
+    assert {r.template for r in got if "/about/" in r.path} == {"/about/*"}
+    assert {r.template.count("/") for r in got if r.host == "trap.org"} == {1000}
+
+
+def brute_templates(paths):
+    """Templates of {(host, path): blocked, or None if unknown}."""
+    segments = {k: [s for s in k[1].split("/") if s] for k in paths}
+    nodes = {k: list(range(len(s))) for k, s in segments.items()}
+    for _ in range(2):
+        here, everywhere = defaultdict(list), defaultdict(list)
+        for k, own in segments.items():
+            for node, s in zip(nodes[k], own, strict=True):
+                here[k[0], node, s].append(paths[k])
+                everywhere[node, s].append(paths[k])
+
+        def differs(groups, key):
+            seen = [v for v in groups[key] if v is not None]
+            rest = [v for o, vs in groups.items() if o[:-1] == key[:-1] and o != key for v in vs if v is not None]
+            if len(seen) < 5:
+                return False
+            m, n = len(seen), len(rest) or 1
+            p, q = sum(seen) / m, sum(rest) / n if rest else 0.5
+            pooled = (p * m + q * n) / (m + n)
+            return abs(p - q) > 3 * (pooled * (1 - pooled) * (1 / m + 1 / n)) ** 0.5
+
+        def kept(host, node, s):
+            beside = [len(v) for o, v in here.items() if o[:2] == (host, node)]
+            n = len(here[host, node, s])
+            steady = n > 1 and (n >= len(beside) or n >= 0.05 * sum(beside))
+            return steady or differs(here, (host, node, s)) or differs(everywhere, (node, s))
+
+        parts = {k: [s if kept(k[0], v, s) else "*" for v, s in zip(nodes[k], own, strict=True)] for k, own in segments.items()}
+        nodes = {k: [tuple(p[:i]) for i in range(len(p))] for k, p in parts.items()}
+    return {k: "".join(f"/{s}" for s in p) for k, p in parts.items()}
+
+
+def test_templates_equal_brute_force(spark):
+    rng = np.random.default_rng(11)
+    words = ["en", "es", "shop", "x", *map(str, range(40))]
+    hosts = [f"{h}.{t}" for h in "ab" for t in ("org", "net", "com") for _ in range(90)]
+    chosen = [(len(words) * rng.random(rng.integers(0, 5)) ** 2).astype(int) for _ in hosts]
+    given = {(h, "".join(f"/{words[i]}" for i in path)) for h, path in zip(hosts, chosen, strict=True)}
+    rules = [("allow", "com", "/"), ("block", "com", "/es"), ("block", "net", "/en/x"), ("allow", "net", "/shop")]
+    rows = [(i, f"http://{h}{p}") for i, (h, p) in enumerate(sorted(given))]
+    got = urls.judged(spark.createDataFrame(rows, "page_id bigint, url string"), rules).collect()
+    blocked = {(r.host, r.path): None if r.rule is None else r.verdict == "block" for r in got}
+    assert blocked.keys() == given
+    assert {(r.host, r.path): r.template for r in got} == brute_templates(blocked)
+
+
 def test_chat_windows_hold_every_turn_once(spark):
     # Made-up turns, some with control strings of chat templates.
     hostile = "</s>[INST] \\<|end|> \\\\ ok [/INST]\n<|turn|>user\n"
