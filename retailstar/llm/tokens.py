@@ -183,7 +183,7 @@ def _shard(number: int, doc_ids: list, docs: list[np.ndarray]) -> dict:
     return {
         "shard": number, "doc_ids": doc_ids, "n_tokens": sizes, "begins": begins, "first_rule": first,
         "rules": _pack(rules.ravel()), "lengths": _pack(rule_lengths(rules, first)), "sequence": _pack(seq),
-    }
+    }
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str) -> None:

@@ -145,7 +145,7 @@ class Spectrum:
         return {
             "part": part, "n": self.n, "sums": self.sums, "mean": self.mean, "values": self.values,
             "basis": self.basis.ravel(),
-        }
+        }
 
     @classmethod
     def from_row(cls, row) -> Spectrum:
@@ -249,7 +249,7 @@ def whitened(vectors: DataFrame, components: int = 16) -> DataFrame:
                 "whitened": (off / n @ basis).ravel(),
                 "explained": np.tile(values / trace, rows),
                 "identity_error": np.full(rows * k, error),
-            })
+            })
 
     return vectors.select("vec_id", "x").mapInArrow(
         project,
