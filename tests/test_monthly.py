@@ -44,6 +44,25 @@ def test_merging_rewrites_changed_months_only(spark, scratch):
     assert files < _files(path)  # the old files are all still as they were
 
 
+def test_months_that_only_gain_rows_keep_their_files(spark, scratch, monkeypatch):
+    products, path = fx.products(spark), f"{scratch}/fact"
+
+    def read():
+        names = monthly.read_fact(spark, path).select(F.input_file_name().alias("f")).distinct().collect()
+        return {r.f.rsplit("/", 1)[1] for r in names}
+
+    monthly.merge_sales(_sales(spark, [(1, "2023-01-10", 1, 1)]), products, path)
+    first = read()
+    assert monthly.merge_sales(_sales(spark, [(2, "2023-01-11", 1, 2)]), products, path) == ["2023-01-01"]
+    assert first < read()
+    # A month in too many folders is copied into one, beside the new rows.
+    monkeypatch.setattr(monthly, "MONTH_FOLDERS", 2)
+    monthly.merge_sales(_sales(spark, [(3, "2023-01-12", 1, 3)]), products, path)
+    assert not first & read()
+    assert len(monthly._months(spark, path)[1]["2023-01-01"]) == 2
+    assert [t for t, *_ in _fact(spark, path)] == [1, 2, 3]
+
+
 def test_a_killed_refresh_changes_nothing(spark, scratch, monkeypatch):
     products, path = fx.products(spark), f"{scratch}/fact"
     monthly.merge_sales(_sales(spark, [(1, "2023-01-10", 1, 1)]), products, path)
