@@ -39,16 +39,19 @@ def judged_sales(
     """
     out, nulls, orphans = sales, [], []
     for kind, dimension in (("customer", customers), ("product", products), ("store", stores)):
-        key, known = f"{kind}_id", f"__known_{kind}"
-        keys = dimension.select(key).where(F.col(key).isNotNull()).distinct()
-        # Written first: only a join with a plain table can split the sales
-        # of one busy key, such as the guest account, over several tasks.
-        path = scratch_path(sales.sparkSession, f"known-{kind}")
+        key, orphan = f"{kind}_id", f"__orphan_{kind}"
+        # Each key is looked up once, not for every sale.  The unknown ones are
+        # few as a rule, so the sales needn't be sorted by key to find theirs.
+        used = sales.select(key).where(F.col(key).isNotNull()).distinct()
+        keys = used.join(dimension.select(key), key, "left_anti")
+        # Written first: Spark then knows their size, and only a join with a
+        # plain table can split the sales of one busy key over several tasks.
+        path = scratch_path(sales.sparkSession, f"unknown-{kind}")
         keys.write.parquet(path)
-        keys = sales.sparkSession.read.schema(keys.schema).parquet(path).withColumn(known, F.lit(True))
+        keys = sales.sparkSession.read.schema(keys.schema).parquet(path).withColumn(orphan, F.lit(True))
         out = out.join(keys, key, "left")
         nulls.append(F.when(F.col(key).isNull(), f"null_{kind}"))
-        orphans.append(F.when(F.col(key).isNotNull() & F.col(known).isNull(), f"orphan_{kind}"))
+        orphans.append(F.when(F.col(orphan), f"orphan_{kind}"))
     total = F.col("quantity") * F.col("unit_price")
     codes: list[Column] = [
         *nulls,

@@ -9,6 +9,7 @@ import pytest
 from retailstar.plans import quarantine
 from retailstar.plans import warehouse as wh
 from retailstar.sources.feeds import Feeds
+from tests import fixtures as fx
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -56,6 +57,19 @@ def test_quarantine_splits_hot_keys_too(spark, odd_dir, skewed):
     assert re.search(r"SortMergeJoin\(skew=true\) \[customer_id", final), final
 
 
+def test_quarantine_never_sorts_sales_to_look_up_known_keys(spark):
+    customers = spark.range(20_000).selectExpr("id customer_id")
+    sales = fx.sales(spark, [(1, 1, 1, 1, "2023-01-10", 1, "10.00"), (2, 30_000, 1, 1, "2023-01-10", 1, "10.00")])
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")  # less than the customers' ids need
+    try:
+        df = quarantine.judged_sales(sales, customers, fx.stores(spark), fx.products(spark))
+        assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
+        assert {r.transaction_id: r.reasons for r in df.collect()} == {1: "", 2: "orphan_customer"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_small_dimensions_are_broadcast_without_a_job(spark, odd_dir):
     f = Feeds(spark, odd_dir)
     spark.sparkContext.setJobGroup("building", "no job may run here")
