@@ -66,6 +66,7 @@ class Transducer:
         #: What can still grow into a longer piece.
         self.growing = {p[:i] for p in ranks for i in range(1, len(p))}
         self.borders: dict[tuple[str, bool], list[tuple[str, float]]] = {}
+        self.words: dict[str, int] = {}
         self.reset()
 
     @classmethod
@@ -80,7 +81,6 @@ class Transducer:
         """Forget all states but the start."""
         self.states: dict[tuple, State] = {}
         self.start = self.state((("", None, 0),))
-        self.words: dict[str, int] = {}
 
     def state(self, endings: tuple) -> State:
         found = self.states.get(endings)
@@ -163,7 +163,11 @@ class Transducer:
         for word in set(words).difference(known):
             known[word] = self.run(" " + word)
         n = sum(map(known.__getitem__, words))
-        if len(self.states) > STATES or len(known) > WORDS:
+        # Each is forgotten by itself: states serve new words, and the counts
+        # of words hold without the states.
+        if len(known) > WORDS:
+            self.words = {}
+        if len(self.states) > STATES:
             self.reset()
         return n
 

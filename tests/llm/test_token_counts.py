@@ -31,6 +31,17 @@ def test_counts_equal_the_library(model):
         assert (own.count(" " + text) if text else 0) == len(library.encode(text)), repr(text)
 
 
+def test_full_memory_of_words_or_states_leaves_the_other(model, monkeypatch):
+    own = transducer.Transducer.from_model(model)
+    monkeypatch.setattr(transducer, "WORDS", 3)
+    n = own.count(" one two three four")
+    assert not own.words and len(own.states) > 1
+    monkeypatch.setattr(transducer, "WORDS", 300)
+    monkeypatch.setattr(transducer, "STATES", 3)
+    assert own.count(" one two three four") == n
+    assert len(own.words) == 4 and len(own.states) == 1
+
+
 def test_a_model_whose_pieces_reach_over_words_is_refused():
     with pytest.raises(ValueError):
         transducer.Transducer({"a": 1, "▁": 2, "a▁": 3})
