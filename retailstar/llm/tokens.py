@@ -17,10 +17,12 @@ import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from retailstar.llm.portions import joined_ids, portions
 from retailstar.llm.scratch import once_a_worker
 
 #: Ends every document.
@@ -35,8 +38,10 @@ END = 2
 SHARD_TOKENS = 1 << 19
 #: Passes over a shard, new rules in each, and how frequent a pair must be.
 ROUNDS, RULES, FREQUENT = 5, 2_048, 64
-#: Distinct words whose ids a task remembers, at most.
+#: Distinct words after which a task forgets those that its last texts lack.
 REMEMBERED = 300_000
+#: Bytes of text that are tokenised at a time.
+PORTION = 16 << 20
 #: Marks that often follow a word.
 _MARKS = ",.;:!?%&#*"
 _BUCKETS = 1 << 18
@@ -52,13 +57,25 @@ def _is_letters(word: str) -> bool:
     return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
 
 
+def _parts(word: str) -> tuple[str, str]:
+    """The letters of ``word`` and the marks behind them, which are a run of
+    their own and have their own ids; any other word whole."""
+    if word.isascii() and word.isalpha():
+        return word.lower(), ""
+    stem = word.rstrip(_MARKS)
+    if not _is_letters(stem):
+        return word, ""
+    return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+
+
 class WordTokenizer:
-    """Tokenises texts word by word with a tokenizer that never joins or
-    looks across white space, remembering the words it has seen.
+    """Tokenises texts word by word with a tokenizer that ignores case and
+    never joins or looks across white space, remembering what it has seen.
 
-    New words of letters only are tokenised as one line, which costs a
-    fraction of a call for each.  The tokenizer marks the last token of every
-    run of letters, and that is where the line's ids are cut into words.
+    Each different word of the texts is looked up once.  New words of letters
+    only are tokenised as one line, which costs a fraction of a call for each.
+    The tokenizer marks the last token of every run of letters, and that is
+    where the line's ids are cut into words.
     """
 
     def __init__(self, definition: str) -> None:
@@ -70,27 +87,31 @@ class WordTokenizer:
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each text, none for NULL, and ``END``."""
-        split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        return self.encode_column(pa.array(texts, pa.string()))
+
+    def encode_column(self, texts: pa.Array) -> list[np.ndarray]:
+        """``encode`` for an Arrow column of texts."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        parts = [_parts(word) for word in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        self._learn({"", *chain.from_iterable(parts)})
+        packed = [self.known[stem] + self.known[marks] for stem, marks in parts]
+        ids, ends = joined_ids(packed, words.indices, np.uint32)
+        bounds = ends[split.offsets.to_numpy()].tolist()
+        return [np.append(ids[a:b], np.uint32(END)) for a, b in pairwise(bounds)]
+
+    def _learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        self._learn(set().union(*split).difference(self.known))
-        end = array("I", [END]).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, np.uint32) for words in split]
-
-    def _learn(self, new: set[str]) -> None:
-        # A mark behind the letters is a run of its own and has its own ids.
-        stems = {w: stem for w in new if _is_letters(stem := w.rstrip(_MARKS))}
-        letters = list(set(stems.values()).difference(self.known))
-        marks = {w[len(stem) :] for w, stem in stems.items()}.difference(self.known)
-        self._learn_one_by_one([*marks, *new.difference(stems)])
+            self.known = {w: ids for w, ids in self.known.items() if w in words}
+        new = words.difference(self.known)
+        letters = [w for w in new if _is_letters(w)]
+        self._learn_one_by_one(list(new.difference(letters)))
         for i in range(0, len(letters), 1024):
             self._learn_line(letters[i : i + 1024])
-        for w, stem in stems.items():
-            if w != stem:
-                self.known[w] = self.known[stem] + self.known[w[len(stem) :]]
 
     def _learn_line(self, words: list[str]) -> None:
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.uint32)
+        line = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(line.ids, np.uint32)
         ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
         if len(ends) != len(words):  # some word is more than one run once normalised
             self._learn_one_by_one(words)
@@ -202,9 +223,9 @@ def write_token_files(docs: DataFrame, path: str, definition: str) -> None:
         number = TaskContext.get().partitionId() << 32
         doc_ids, ready, size = [], [], 0
         for batch in batches:
-            for i in range(0, batch.num_rows, 128):  # few texts at a time as Python strings
-                numbers, texts = (part.to_pylist() for part in batch.slice(i, 128).columns)
-                for doc_id, ids in zip(numbers, tokenizer.encode(texts), strict=True):
+            for part in portions(batch, "text", PORTION):
+                encoded = tokenizer.encode_column(part.column("text"))
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoded, strict=True):
                     doc_ids.append(doc_id)
                     ready.append(ids)
                     size += len(ids)
