@@ -13,22 +13,27 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
 
+from retailstar.llm.portions import joined_ids, portions
 from retailstar.llm.scratch import once_a_worker
 
 SPACE = "▁"
-#: Distinct words whose pieces a task remembers, at most.
-REMEMBERED = 150_000
-#: Rows that are encoded or decoded at a time.
-SLICE = 128
+#: Distinct words after which a task forgets those not met lately.
+REMEMBERED = 100_000
+#: Bytes of text that are encoded, and rows that are decoded, at a time.
+PORTION, SLICE = 4 << 20, 128
+#: Texts whose words do not all stand between single spaces.
+_SPACED = "^$|^ |  | $"
 
 
 @dataclass(frozen=True)
@@ -51,6 +56,29 @@ class Vocabulary:
         return cls(pieces, byte_ids)
 
 
+class _Memory(dict):
+    """The results of ``make``, made when first asked for; those of long
+    strings, which seldom come again, are not kept."""
+
+    def __init__(self, make: Callable[[str], bytes]) -> None:
+        self.make, self.older = make, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.make(key)
+        if len(key) < 40:
+            self[key] = found
+        return found
+
+    def forget(self) -> None:
+        """Once there is much, sets it aside.  What is asked for again comes
+        back; the rest goes the next time."""
+        if len(self) > REMEMBERED:
+            self.older = self.copy()
+            self.clear()
+
+
 class Encoder:
     """Encodes texts with a ``Vocabulary``, word by word.
 
@@ -74,8 +102,8 @@ class Encoder:
         breaks = SPACE if any("\n" in text for text, _, _ in vocabulary.pieces) else SPACE + "\n"
         self.breaks = re.compile(f"([{breaks}])")
         self.joined = {text[i : i + 2] for text, _, _ in vocabulary.pieces for i in range(len(text) - 1)}
-        self.parts: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.parts = _Memory(self._part)
+        self.words = _Memory(lambda word: self.word(SPACE, word))
 
     def viterbi(self, word: str) -> list[int]:
         """The ids of the best segmentation of ``word``; of equal ones the one
@@ -105,58 +133,61 @@ class Encoder:
     def bytes_of(self, text: str) -> list[int]:
         return [self.byte_ids[b] for b in text.encode("utf-8", "surrogatepass")]
 
-    def part(self, part: str) -> bytes:
+    def _part(self, part: str) -> bytes:
         """The packed ids of a string without breaks.  Last characters that
         no piece joins to the one before are encoded by themselves, so that a
         word before a comma is the word known without it."""
-        found = self.parts.get(part)
-        if found is None:
-            end = len(part)
-            while end > 1 and part[end - 2 : end] not in self.joined:
-                end -= 1
-            if end < len(part):
-                return b"".join(map(self.part, [part[:end], *part[end:]]))
-            found = _packed(self.viterbi(part))
-            _remember(self.parts, part, found)
-        return found
+        end = len(part)
+        while end > 1 and part[end - 2 : end] not in self.joined:
+            end -= 1
+        if end < len(part):
+            return b"".join(map(self.parts.__getitem__, [part[:end], *part[end:]]))
+        return _packed(self.viterbi(part))
 
     def word(self, spaces: str, word: str) -> bytes:
         """The packed ids of ``word`` behind the space marks ``spaces``."""
         pieces = self.breaks.split(word)
         pieces[0] = spaces + pieces[0]
-        return b"".join([_packed(self.bytes_of(p)) if i % 2 else self.part(p) for i, p in enumerate(pieces) if p])
+        return b"".join([_packed(self.bytes_of(p)) if i % 2 else self.parts[p] for i, p in enumerate(pieces) if p])
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of the whole ``text`` behind a space that marks its start;
         none for an empty text."""
+        self.parts.forget()
+        self.words.forget()
         words = text.split(" ") if text else []
-        found = list(map(self.words.get, words))
-        spaces = SPACE
-        for i in [i for i, ids in enumerate(found) if ids is None] if "" not in words else range(len(words)):
-            if words[i]:
-                found[i] = self.word(spaces, words[i])
-                if spaces == SPACE:
-                    _remember(self.words, words[i], found[i])
+        found, spaces = [], SPACE
+        for word in words:
+            if word:
+                found.append(self.words[word] if spaces == SPACE else self.word(spaces, word))
                 spaces = SPACE
             else:
-                found[i] = b""
                 spaces += SPACE
         if words and not words[-1]:
             found.append(self.word(spaces[1:], ""))
         return np.frombuffer(b"".join(found), np.int32)
 
+    def encode_column(self, texts: pa.Array) -> list[np.ndarray | None]:
+        """``encode`` for an Arrow column of texts, NULL for NULL.  Each
+        different word of the texts with single spaces is looked up once."""
+        self.parts.forget()
+        self.words.forget()
+        spaced = pc.match_substring_regex(texts, _SPACED)
+        split = pc.split_pattern(texts.filter(pc.invert(spaced)), " ")
+        words = split.flatten().dictionary_encode()
+        packed = list(map(self.words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        ids, ends = joined_ids(packed, words.indices, np.int32)
+        found = (ids[a:b] for a, b in pairwise(ends[split.offsets.to_numpy()].tolist()))
+        return [
+            None if apart is None else self.encode(text.as_py()) if apart else next(found)
+            for text, apart in zip(texts, spaced.to_pylist(), strict=True)
+        ]
+
 
 def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-def _remember(known: dict[str, bytes], word: str, ids: bytes) -> None:
-    if len(word) < 40:
-        if len(known) >= REMEMBERED:
-            known.clear()
-        known[word] = ids
-
-
 class Decoder:
     """Turns ids back into text."""
 
@@ -168,12 +199,13 @@ class Decoder:
         return b"".join([self.bytes[i] for i in ids])[1:].decode("utf-8", "surrogatepass")
 
 
-def _with_column(df: DataFrame, name: str, kind: DataType, values: Callable[[], Callable]) -> DataFrame:
+def _with_column(df: DataFrame, name: str, kind: DataType, values: Callable[[], Callable], parts: Callable) -> DataFrame:
     """``df`` with the column ``name``, replaced if there is one.
 
-    ``values`` is called once a task and gives a function from a slice of
-    rows to the new column's values.  Slices are small, so that a task holds
-    few texts and results at a time, however large Spark's batches are.
+    ``values`` is called once a task and gives a function from some rows to
+    the new column's values.  ``parts`` cuts a batch into such rows, so that a
+    task holds few texts and results at a time, however large Spark's batches
+    are.
     """
     kept = df.drop(name)
     schema = StructType([*kept.schema.fields]).add(name, kind)
@@ -182,8 +214,7 @@ def _with_column(df: DataFrame, name: str, kind: DataType, values: Callable[[],
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = values()
         for batch in batches:
-            for i in range(0, batch.num_rows, SLICE):
-                part = batch.slice(i, SLICE)
+            for part in parts(batch):
                 columns = {n: part.column(n) for n in kept_names}
                 yield pa.RecordBatch.from_pydict(columns | {name: pa.array(of(part), out_type)})
 
@@ -197,10 +228,10 @@ def with_ids(docs: DataFrame, model: bytes) -> DataFrame:
     made = once_a_worker(docs.sparkSession, lambda: Encoder(Vocabulary.from_model(model)))
 
     def encoder() -> Callable:
-        encode = made().encode
-        return lambda part: [None if t is None else encode(t) for t in part.column("text").to_pylist()]
+        encode = made().encode_column
+        return lambda part: encode(part.column("text"))
 
-    return _with_column(docs, "ids", ArrayType(IntegerType()), encoder)
+    return _with_column(docs, "ids", ArrayType(IntegerType()), encoder, lambda batch: portions(batch, "text", PORTION))
 
 
 def with_decoded(docs: DataFrame, model: bytes, name: str = "decoded") -> DataFrame:
@@ -209,6 +240,15 @@ def with_decoded(docs: DataFrame, model: bytes, name: str = "decoded") -> DataFr
 
     def decoder() -> Callable:
         decode = Decoder(Vocabulary.from_model(model)).decode
-        return lambda part: [None if r is None else decode(r) for r in part.column("ids").to_pylist()]
 
-    return _with_column(docs, name, StringType(), decoder)
+        def texts(part: pa.RecordBatch) -> list[str | None]:
+            # NumPy makes the numbers of a list at once, Arrow one by one.
+            lists = part.column("ids")
+            return [decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists]
+
+        return texts
+
+    def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return (batch.slice(i, SLICE) for i in range(0, batch.num_rows, SLICE))
+
+    return _with_column(docs, name, StringType(), decoder, slices)
