@@ -14,6 +14,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from weakref import WeakKeyDictionary, proxy
 
 import ahocorasick
 import numpy as np
@@ -34,6 +35,8 @@ REMEMBERED = 100_000
 PORTION, SLICE = 4 << 20, 128
 #: Texts whose words do not all stand between single spaces.
 _SPACED = "^$|^ |  | $"
+#: What ``_with_column`` gave, with the table it read and its function of batches.
+_PASSES: WeakKeyDictionary[DataFrame, tuple[DataFrame, Callable]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -102,8 +105,10 @@ class Encoder:
         breaks = SPACE if any("\n" in text for text, _, _ in vocabulary.pieces) else SPACE + "\n"
         self.breaks = re.compile(f"([{breaks}])")
         self.joined = {text[i : i + 2] for text, _, _ in vocabulary.pieces for i in range(len(text) - 1)}
-        self.parts = _Memory(self._part)
-        self.words = _Memory(lambda word: self.word(SPACE, word))
+        # Without a cycle, all that is remembered goes as soon as the encoder does.
+        me = proxy(self)
+        self.parts = _Memory(lambda part: me._part(part))
+        self.words = _Memory(lambda word: me.word(SPACE, word))
 
     def viterbi(self, word: str) -> list[int]:
         """The ids of the best segmentation of ``word``; of equal ones the one
@@ -205,20 +210,24 @@ def _with_column(df: DataFrame, name: str, kind: DataType, values: Callable[[],
     ``values`` is called once a task and gives a function from some rows to
     the new column's values.  ``parts`` cuts a batch into such rows, so that a
     task holds few texts and results at a time, however large Spark's batches
-    are.
+    are.  If ``df`` is itself a result of this function, one pass makes both
+    columns: a second one would need Python workers and batches of its own.
     """
     kept = df.drop(name)
+    source, before = _PASSES.get(df, (kept, iter))
     schema = StructType([*kept.schema.fields]).add(name, kind)
     kept_names, out_type = kept.columns, to_arrow_type(kind)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = values()
-        for batch in batches:
+        for batch in before(batches):
             for part in parts(batch):
                 columns = {n: part.column(n) for n in kept_names}
                 yield pa.RecordBatch.from_pydict(columns | {name: pa.array(of(part), out_type)})
 
-    return kept.mapInArrow(add, schema)
+    added = source.mapInArrow(add, schema)
+    _PASSES[added] = source, add
+    return added
 
 
 def with_ids(docs: DataFrame, model: bytes) -> DataFrame:
